@@ -56,7 +56,7 @@ def syslog_time(text: Column, year: int) -> Column:
 
 def iso_time(text: Column) -> Column:
     """ISO-8601 text to a timestamp; offsets are honoured, naive times read as UTC."""
-    return F.try_cast(text, "timestamp")
+    return text.try_cast("timestamp")
 
 
 def ingest_syslog(lines: DataFrame, year: int) -> DataFrame:
