@@ -16,6 +16,7 @@ the frames here are also cut by time:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +103,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str
     inner = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0)
     offsets = offsets.select(*[F.col(k).alias("_o_" + k) for k in [*keys, SLICE]], "_offset")
-    cond = [base[k].eqNullSafe(offsets["_o_" + k]) for k in [*keys, SLICE]]
+    cond = [F.col(k).eqNullSafe(F.col("_o_" + k)) for k in [*keys, SLICE]]
+    cond = reduce(lambda a, b: a & b, cond)
     joined = base.join(offsets, cond, "inner").drop(*["_o_" + k for k in [*keys, SLICE]])
     return (joined.withColumn(out, F.col("_offset") + F.sum("_v").over(inner))
                   .drop("_v", "_offset", SLICE))
