@@ -419,3 +419,75 @@ def publish_topics(spark: SparkSession, base: str, path: str | None = None) -> D
     if path:
         sinks.publish(recs, path)
     return recs
+
+
+# Advice per finding: (finding_type, finding) -> lines. Written for this library.
+PLAYBOOK = {
+    ("threat", "BRUTE_FORCE"): [
+        "Lock or rate-limit the targeted accounts",
+        "Block the attacking source addresses at the perimeter",
+        "Require multi-factor authentication for remote logins"],
+    ("threat", "PRIVILEGE_ESCALATION"): [
+        "Review recent group and role membership changes",
+        "Revoke privileges granted outside change control",
+        "Audit administrative actions of the accounts involved"],
+    ("threat", "SYSTEM_ABUSE"): [
+        "Inspect recently started processes on the affected hosts",
+        "Scan the hosts for malware with current signatures",
+        "Restrict execution to approved software"],
+    ("behaviour", "exfiltration"): [
+        "Inspect outbound transfers of the host for sensitive data",
+        "Restrict outbound traffic to approved destinations",
+        "Preserve network captures for the investigation"],
+    ("behaviour", "mining"): [
+        "Terminate unknown high-CPU processes",
+        "Block connections to mining pool ports",
+        "Reimage the host if the miner returns"],
+    ("behaviour", "lateral_movement"): [
+        "Segment the host from internal file-sharing services",
+        "Reset credentials used from the host",
+        "Review remote service creation on peer hosts"],
+    ("web_attack", "traversal"): [
+        "Normalise and validate request paths on the server",
+        "Run the web service without access outside its root",
+        "Review files served in response to the requests"],
+    ("web_attack", "sql_injection"): [
+        "Use parameterised queries in the affected application",
+        "Review database logs for unexpected statements",
+        "Enable a web application firewall rule set for injection"],
+    ("web_attack", "xss"): [
+        "Encode output and validate input in the affected pages",
+        "Set a restrictive content security policy",
+        "Review stored content for injected scripts"],
+    ("web_attack", "shell"): [
+        "Remove shell execution paths from request handlers",
+        "Check the server for web shells and new files",
+        "Run the web service with least privilege"],
+    ("behaviour_score", "above_2"): [
+        "Isolate hosts that show several behaviour patterns at once"],
+    ("behaviour_score", "above_1"): [
+        "Review hosts that show more than one behaviour finding"],
+}
+
+
+def recommend_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct advice lines for the threat, behaviour and web-attack findings of a run."""
+    from nightjar.operators.cases import recommend
+    from nightjar.plans import events, hosts, logs, models
+
+    threats = events.threat_patterns(spark, base).select(
+        F.lit("threat").alias("finding_type"), F.col("pattern").alias("finding"))
+    behaviour = hosts.behavior_patterns(spark, base).select(
+        F.lit("behaviour").alias("finding_type"), F.col("pattern").alias("finding"))
+    web = logs.detect_web_attacks(spark, base).select(
+        F.lit("web_attack").alias("finding_type"), F.explode("categories").alias("finding"))
+    top = models.score_behavior(spark, base).agg(F.max("score").alias("top"))
+    score = top.select(F.lit("behaviour_score").alias("finding_type"),
+                       F.when(F.col("top") > 2, "above_2").when(F.col("top") > 1, "above_1")
+                       .alias("finding")).filter(F.col("finding").isNotNull())
+    findings = threats.unionByName(behaviour).unionByName(web).unionByName(score)
+    playbook = spark.createDataFrame(
+        [(t, f, line) for (t, f), lines in PLAYBOOK.items() for line in lines],
+        "finding_type string, finding string, advice string")
+    # The playbook is a fixed literal of a few dozen lines, so it is broadcast.
+    return recommend(findings, F.broadcast(playbook))
