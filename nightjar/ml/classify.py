@@ -17,7 +17,7 @@ EVENT_FEATURES = ["size", "dst_port", "attempts", "outbound", "hour", "message_l
 
 
 def event_features(events: DataFrame) -> DataFrame:
-    """Numeric features of an event (missing values are 0) and its normalised type."""
+    """Numeric features of an event (missing values are 0), its normalised type and source."""
     return events.select(
         "*",
         F.coalesce(json_number("data", "$.size"), F.lit(0.0)).alias("size"),
@@ -27,15 +27,18 @@ def event_features(events: DataFrame) -> DataFrame:
                    F.lit(0.0)).alias("outbound"),
         F.coalesce(F.hour("ts").cast("double"), F.lit(0.0)).alias("hour"),
         F.coalesce(F.length("message").cast("double"), F.lit(0.0)).alias("message_length"),
-        F.coalesce(norm("event_type"), F.lit("unknown")).alias("etype"))
+        F.coalesce(norm("event_type"), F.lit("unknown")).alias("etype"),
+        F.coalesce(norm("source"), F.lit("unknown")).alias("esource"))
 
 
 def fit_threat_classifier(train: DataFrame, features: Sequence[str] = EVENT_FEATURES,
                           label: str = "label", trees: int = 100, max_depth: int = 12,
                           seed: int = 42) -> PipelineModel:
-    """Random forest of ``trees`` trees on the numeric features and the event type."""
-    indexer = StringIndexer(inputCol="etype", outputCol="etype_ix", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*features, "etype_ix"], outputCol="features")
+    """Random forest of ``trees`` trees on the numeric features, the event type and the
+    log source (both indexed as categories)."""
+    indexer = StringIndexer(inputCols=["etype", "esource"], outputCols=["etype_ix", "esource_ix"],
+                            handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*features, "etype_ix", "esource_ix"], outputCol="features")
     forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees,
                                     maxDepth=max_depth, seed=seed, maxBins=64)
     return Pipeline(stages=[indexer, assembler, forest]).fit(train)
@@ -46,7 +49,7 @@ def classify_threats(df: DataFrame, model: PipelineModel) -> DataFrame:
     out = model.transform(df)
     return (out.withColumn("probability", vector_to_array("probability")[1])
                .withColumn("prediction", F.col("prediction").cast("int"))
-               .drop("features", "rawPrediction", "etype_ix"))
+               .drop("features", "rawPrediction", "etype_ix", "esource_ix"))
 
 
 def risk_level(p: F.Column) -> F.Column:
