@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.functions.columns import norm, severity_of_rank, severity_rank, short_hash
 from nightjar.operators import rules
+from nightjar.plans.events import BRUTE_FORCE_FREQUENCY_SQL
 
 # ---------------------------------------------------------------- rule packs
 
@@ -491,3 +492,18 @@ def recommend_actions(spark: SparkSession, base: str) -> DataFrame:
         "finding_type string, finding string, advice string")
     # The playbook is a fixed literal of a few dozen lines, so it is broadcast.
     return recommend(findings, F.broadcast(playbook))
+
+
+PLAN_RESPONSES_SQL = """
+with e as (select distinct * from sec_events),
+a as (select source_ip, host from e where lower(trim(severity)) in ('high', 'critical')),
+b as (""" + BRUTE_FORCE_FREQUENCY_SQL + """),
+bs as (select distinct f.source_ip from b join (select distinct * from sec_events where ts is not null) f
+       on f.event_id = b.event_id and f.ts = b.ts where f.source_ip is not null),
+acts as (select 'block_ip' as action, source_ip as target from a
+  union select 'quarantine_host', host from a
+  union select 'block_ip', source_ip from bs
+  union select 'add_to_watchlist', source_ip from bs)
+select distinct action, target, case when action = 'block_ip' then 3600 end::integer as expires_after_s
+from acts where target is not null
+"""

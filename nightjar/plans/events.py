@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import tables
-from nightjar.functions.columns import (
-    json_number, json_text, micros, norm, severity_rank, severity_of_rank, short_hash,
-)
+from nightjar.functions.columns import json_number, json_text, micros, norm, short_hash
 from nightjar.operators import correlate, rules
-from nightjar.operators.windows import with_time_slices, sliced_window, own_rows, OWN
 
 MINUTE_US = 60_000_000
 AS_OF = "2024-03-31 00:00:00"
@@ -310,6 +307,10 @@ from e group by 1
 """
 
 
+TIE_BREAK = ["received_at", "source", "event_type", "severity", "user", "target_user", "source_ip",
+             "destination_ip", "message", "data"]
+
+
 def trailing_features(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The six activity features over each host's last ``n`` events (row frames)."""
     ev = tables.timed_events(spark, base).filter(F.col("host").isNotNull())
@@ -318,7 +319,9 @@ def trailing_features(spark: SparkSession, base: str, n: int = 100) -> DataFrame
         "_user", F.when(F.col("user") != "", F.col("user")))
     from pyspark.sql import Window
 
-    w = (Window.partitionBy("host").orderBy("ts", F.col("event_id").asc_nulls_first())
+    # Ties in (ts, event_id) are broken by the other columns, so frames are deterministic.
+    ties = [F.col(c).asc_nulls_first() for c in TIE_BREAK]
+    w = (Window.partitionBy("host").orderBy("ts", F.col("event_id").asc_nulls_first(), *ties)
                .rowsBetween(-(n - 1), 0))
     return ev.select(
         "host", "event_id", "ts",
@@ -549,3 +552,20 @@ select event_id, ts,
   coalesce(ts < timestamptz '2024-03-31 00:00:00+00' - interval 30 day, false) as expired
 from sec_events
 """
+
+
+TRAILING_FEATURES_SQL = """
+with e as (select distinct * from sec_events where ts is not null and host is not null)
+select host, event_id, ts,
+  count(*) over w as events,
+  count(distinct case when "user" <> '' then "user" end) over w as users,
+  count(distinct source_ip) over w as sources,
+  avg(case when lower(event_type) like '%error%' or lower(event_type) like '%warning%' then 1.0 else 0.0 end) over w
+    as error_share,
+  avg(case when hour(timezone('UTC', ts)) < 6 or hour(timezone('UTC', ts)) > 18 then 1.0 else 0.0 end) over w
+    as after_hours
+from e window w as (partition by host order by ts, event_id nulls first, received_at nulls first,
+  source nulls first, event_type nulls first, severity nulls first, "user" nulls first, target_user nulls first,
+  source_ip nulls first, destination_ip nulls first, message nulls first, data nulls first
+  rows between 99 preceding and current row)
+"""

@@ -429,3 +429,49 @@ def watched_paths_missing(watched: DataFrame, inventory: DataFrame,
     return (watched.join(inventory.select(*keys).distinct(), list(keys), "left_anti")
                    .withColumn("finding", F.lit("WATCH_PATH_MISSING")))
 
+
+
+HOST_STATUS_SQL = """
+with s as (select distinct on (host, ts) * from host_samples),
+d as (select host, ts, list_transform(list_sort(map_entries(disk_percent)), lambda e:
+  case when e.value > 90 then 'disk ' || e.key || ' critical' when e.value > 75 then 'disk ' || e.key || ' warning' end)
+  as di, cpu_percent, memory_percent from s),
+i as (select host, ts, list_filter([
+  case when cpu_percent > 90 then 'cpu critical' when cpu_percent > 75 then 'cpu warning' end,
+  case when memory_percent > 90 then 'memory critical' when memory_percent > 75 then 'memory warning' end]
+  || coalesce(di, []), lambda x: x is not null) as issues from d)
+select host, ts, case when len(list_filter(issues, lambda x: ends_with(x, 'critical'))) > 0 then 'critical'
+  when len(issues) > 0 then 'warning' else 'normal' end as status, issues from i
+"""
+
+SUSTAINED_BREACH_SQL = """
+with s as (select distinct on (host, ts) * from host_samples),
+h as (select host, ts, round(100 - (
+    least(100, greatest(0, coalesce(cpu_percent, 0)))
+  + least(100, greatest(0, coalesce(memory_percent, 0)))
+  + least(100, greatest(0, coalesce(list_max(map_values(disk_percent)), 0)))) / 3, 2) < 70 as low from s),
+f as (select *, low and not coalesce(lag(low) over (partition by host order by ts), false) as starts from h),
+g as (select *, sum(case when starts then 1 else 0 end)
+  over (partition by host order by ts rows between unbounded preceding and current row) as run from f),
+r as (select host, min(ts) as run_start, max(ts) as run_end, count(*) as samples from g where low group by host, run)
+select host, run_start, run_end, samples, 'warning' as severity from r
+where epoch_us(run_end) - epoch_us(run_start) >= 300000000
+"""
+
+HOST_RESOURCE_ALERTS_SQL = """
+with s as (select distinct on (host, ts) * from host_samples),
+a as (select host, ts, 'HIGH_CPU_USAGE' as alert_type, null::varchar as mount, cpu_percent as value from s where cpu_percent > 90
+  union all select host, ts, 'HIGH_MEMORY_USAGE', null, memory_percent from s where memory_percent > 90
+  union all select host, ts, 'HIGH_DISK_USAGE', e.key, e.value from (select host, ts, unnest(map_entries(disk_percent)) e from s)
+    where e.value > 90),
+snap as (select distinct host, ts as snap_ts from processes),
+m as (select a.*, snap.snap_ts from a asof left join snap on a.host = snap.host and a.ts >= snap.snap_ts),
+tc as (select host, ts, list(name order by rk) as names from (select host, ts, name,
+  row_number() over (partition by host, ts order by cpu_percent desc nulls last, pid) as rk from processes) where rk <= 5 group by all),
+tm as (select host, ts, list(name order by rk) as names from (select host, ts, name,
+  row_number() over (partition by host, ts order by memory_percent desc nulls last, pid) as rk from processes) where rk <= 5 group by all)
+select m.host, m.ts, m.alert_type, m.mount, m.value,
+  case when m.alert_type = 'HIGH_CPU_USAGE' then coalesce(tc.names, [])
+       when m.alert_type = 'HIGH_MEMORY_USAGE' then coalesce(tm.names, []) else []::varchar[] end as top_processes
+from m left join tc on tc.host = m.host and tc.ts = m.snap_ts left join tm on tm.host = m.host and tm.ts = m.snap_ts
+"""

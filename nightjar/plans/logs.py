@@ -256,3 +256,126 @@ f as (
 select *, case when lower(action) = 'drop' then 'drop' else 'port' end as reason from f
 where lower(action) = 'drop' or dst_port in (22, 23, 445, 3389, 4444, 5555)
 """
+
+
+INGEST_SYSLOG_SQL = r"""
+with l as (
+  select line_no, line,
+    regexp_matches(line, '(?s)^<([0-9]{1,3})>1 (\S+) (\S+) (\S+) (\S+) (\S+) -(?: (.*))?$') as r5,
+    regexp_matches(line, '(?s)^<([0-9]{1,3})>([A-Z][a-z]{2} [ 0-9]?[0-9] [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) ([^:\s]+): ?(.*)$') as r3
+  from log_lines where regexp_matches(line, '^<([0-9]{1,3})>')),
+p5 as (select '(?s)^<([0-9]{1,3})>1 (\S+) (\S+) (\S+) (\S+) (\S+) -(?: (.*))?$' as p),
+p3 as (select '(?s)^<([0-9]{1,3})>([A-Z][a-z]{2} [ 0-9]?[0-9] [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) ([^:\s]+): ?(.*)$' as p)
+select line_no,
+  case when r5 then 'RFC5424' when r3 then 'RFC3164' else 'RAW' end as format,
+  case when r5 or r3 then cast(regexp_extract(line, '^<([0-9]{1,3})>', 1) as integer) end as priority,
+  case when r5 then try_cast(regexp_extract(line, (select p from p5), 2) as timestamptz)
+       when r3 then try_strptime('2024 ' || regexp_replace(regexp_extract(line, (select p from p3), 2), ' +', ' ', 'g'),
+                                 '%Y %b %d %H:%M:%S')::timestamp end as ts,
+  case when r5 then regexp_extract(line, (select p from p5), 3) when r3 then regexp_extract(line, (select p from p3), 3) end as host,
+  case when r5 then regexp_extract(line, (select p from p5), 4) end as app_name,
+  case when r5 then regexp_extract(line, (select p from p5), 5) end as proc_id,
+  case when r5 then regexp_extract(line, (select p from p5), 6) end as msg_id,
+  case when r3 and not r5 then regexp_extract(line, (select p from p3), 4) end as tag,
+  case when r5 then regexp_extract(line, (select p from p5), 7) when r3 then regexp_extract(line, (select p from p3), 5)
+    else line end as message
+from l
+"""
+
+INGEST_JOURNAL_SQL = r"""
+with l as (select line_no, line from log_lines
+           where file_path like '%/journal/%' and json_valid(line) and json_type(line) = 'OBJECT')
+select line_no,
+  case when regexp_full_match(json_extract_string(line, '$.__REALTIME_TIMESTAMP'), '[0-9]+')
+    then make_timestamp(cast(json_extract_string(line, '$.__REALTIME_TIMESTAMP') as bigint)) end as ts,
+  json_extract_string(line, '$.MESSAGE') as message,
+  json_extract_string(line, '$._SYSTEMD_UNIT') as unit,
+  case when regexp_full_match(json_extract_string(line, '$.PRIORITY'), '[0-9]+')
+    then try_cast(json_extract_string(line, '$.PRIORITY') as integer) end as priority,
+  json_extract_string(line, '$._HOSTNAME') as hostname
+from l
+"""
+
+INGEST_AUDIT_SQL = r"""
+with l as (select line_no, json_extract(line, '$.records') as r from log_lines
+           where file_path like '%/audit/%' and json_valid(line)),
+x as (select line_no, r, unnest(range(cast(json_array_length(r) as bigint))) as ordinal from l where json_type(r) = 'ARRAY')
+select line_no, cast(ordinal as integer) as ordinal,
+  try_cast(json_extract_string(r, '$[' || ordinal || '].time') as timestamptz) as ts,
+  json_extract_string(r, '$[' || ordinal || '].type') as type,
+  try_cast(json_extract_string(r, '$[' || ordinal || '].serial') as bigint) as serial,
+  json_extract_string(r, '$[' || ordinal || '].message') as message
+from x
+"""
+
+INGEST_ENVELOPES_SQL = r"""
+with l as (select line_no, line, json_valid(line) and json_type(line) = 'OBJECT' as obj
+           from log_lines where file_path like '%envelopes.jsonl'),
+k as (select *, obj and coalesce(json_type(line, '$.source') = 'VARCHAR' and json_type(line, '$.type') = 'VARCHAR'
+  and json_type(line, '$.severity') = 'VARCHAR' and json_type(line, '$.data') = 'OBJECT', false) as keys from l),
+t as (select *, case when keys then try_cast(json_extract_string(line, '$.data.timestamp') as timestamptz) end as ts from k)
+select line_no, 'evt_' || left(sha256(line), 16) as event_id, ts,
+  json_extract_string(line, '$.source') as source, json_extract_string(line, '$.type') as event_type,
+  lower(json_extract_string(line, '$.severity')) as severity,
+  json_extract_string(line, '$.data.metadata.user') as "user",
+  json_extract_string(line, '$.data.metadata.ip') as source_ip,
+  try_cast(json_extract_string(line, '$.data.metadata.pid') as integer) as pid,
+  json_extract_string(line, '$.data.details') as message
+from t where keys and ts is not null
+"""
+
+INGEST_BY_REGEX_SQL = r"""
+select line_no, 'sshd_fail' as format_type, map {
+  'user': regexp_extract(line, 'Failed password for (\S+) from (\S+) port (\d+)', 1),
+  'ip': regexp_extract(line, 'Failed password for (\S+) from (\S+) port (\d+)', 2),
+  'port': regexp_extract(line, 'Failed password for (\S+) from (\S+) port (\d+)', 3)} as fields
+from log_lines where regexp_matches(line, 'Failed password for (\S+) from (\S+) port (\d+)')
+"""
+
+INGEST_MIXED_LOGS_SQL = r"""
+with c as (select
+  '^([0-9]{1,3}(?:\.[0-9]{1,3}){3}) - - \[([^\]]*)\] "([^"]*)" ([0-9]+) ([0-9]+) "([^"]*)" "([^"]*)"' as ap,
+  '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([0-9]+) ([0-9]+)' as cp,
+  '(?s)^([A-Z][a-z]{2} [ 0-9]?[0-9] [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) ([^:]+): (.*)' as sp),
+l as (select line_no, line, regexp_matches(line, ap) as a,
+  not regexp_matches(line, ap) and regexp_matches(line, cp) as cl,
+  not regexp_matches(line, ap) and not regexp_matches(line, cp) and regexp_matches(line, sp) as s, ap, cp, sp
+  from log_lines, c),
+r as (select *, case when a then regexp_extract(line, ap, 3) when cl then regexp_extract(line, cp, 5) end as req from l)
+select line_no,
+  case when a then 'APACHE' when cl then 'CLF' when s then 'SYSLOG' else 'UNPARSED' end as log_format,
+  case when a then regexp_extract(line, ap, 1) when cl then regexp_extract(line, cp, 1) end as client,
+  case when cl then regexp_extract(line, cp, 3) end as "user",
+  case when a then try_strptime(regexp_extract(line, ap, 2), '%d/%b/%Y:%H:%M:%S %z')
+       when cl then try_strptime(regexp_extract(line, cp, 4), '%d/%b/%Y:%H:%M:%S %z')
+       when s then timezone('UTC', try_strptime('2024 ' || regexp_replace(regexp_extract(line, sp, 1), ' +', ' ', 'g'),
+                                     '%Y %b %d %H:%M:%S')) end as ts,
+  string_split(req, ' ')[1] as method,
+  string_split(req, ' ')[2] as path,
+  try_cast(case when a then regexp_extract(line, ap, 4) when cl then regexp_extract(line, cp, 6) end as integer) as status,
+  try_cast(case when a then regexp_extract(line, ap, 5) when cl then regexp_extract(line, cp, 7) end as bigint) as bytes,
+  case when a then regexp_extract(line, ap, 7) end as agent,
+  case when s then regexp_extract(line, sp, 3) end as program,
+  case when s then regexp_extract(line, sp, 4) end as message
+from r
+"""
+
+DETECT_WEB_ATTACKS_SQL = r"""
+with iis as (select line_no, string_split(line, ' ') p from log_lines
+             where file_path like '%/inetpub/%' and not starts_with(line, '#')),
+mixed as (select * from (""" + INGEST_MIXED_LOGS_SQL + r""") where path is not null),
+u as (
+  select 'log' as origin, line_no as record_id, p[5] as uri from iis where len(p) >= 15
+  union all select 'log', line_no, path from mixed
+  union all select 'packet', packet_id, application.uri from (select distinct on (packet_id) * from packets)
+    where application.protocol = 'http'),
+c as (select origin, record_id, uri, list_filter([
+  case when regexp_matches(uri, '(?is)\.\./') then 'traversal' end,
+  case when regexp_matches(uri, '(?is)''.*or') or regexp_matches(uri, '(?is)union.*select')
+    or regexp_matches(uri, '(?is)--') then 'sql_injection' end,
+  case when regexp_matches(uri, '(?is)<script') or regexp_matches(uri, '(?is)javascript:') then 'xss' end,
+  case when regexp_matches(uri, '(?is);\s*(cat|ls|wget|curl|sh|bash)\b')
+    or regexp_matches(uri, '(?is)\|\s*(cat|ls|wget|curl|sh|bash)\b') then 'shell' end],
+  lambda x: x is not null) as categories from u where uri is not null)
+select * from c where len(categories) > 0
+"""

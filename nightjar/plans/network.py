@@ -383,3 +383,22 @@ select host, ts, remote_ip, local_port,
      + (case when remote_ip in (select source_ip from w) then 50 else 0 end) as integer) as risk
 from connections where remote_ip is not null
 """
+
+
+IP_REPUTATION_SQL = r"""
+with a as (select distinct trim(source_ip) as address from sec_events where source_ip is not null
+           union select distinct trim(src_ip) from packets where src_ip is not null),
+v as (select address, string_split(address, '.') p,
+  regexp_full_match(address, '[0-9]{1,3}(\.[0-9]{1,3}){3}') as dotted from a),
+n as (select address, case when dotted and cast(p[1] as int) <= 255 and cast(p[2] as int) <= 255
+  and cast(p[3] as int) <= 255 and cast(p[4] as int) <= 255
+  then cast(p[1] as bigint) * 16777216 + cast(p[2] as bigint) * 65536 + cast(p[3] as bigint) * 256 + cast(p[4] as bigint)
+  end as v4 from v),
+r as (select address, v4,
+  case when v4 // 16777216 = 185 then 'in 185.0.0.0/8' when v4 // 65536 = 192 * 256 + 168 then 'in 192.168.0.0/16' end as reason,
+  regexp_full_match(address, '(([0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(([0-9A-Fa-f]{1,4}:){0,7}[0-9A-Fa-f]{1,4})?::(([0-9A-Fa-f]{1,4}:){0,7}[0-9A-Fa-f]{1,4})?)')
+    and len(list_filter(string_split(address, ':'), lambda g: g <> '')) <= 8
+    and not contains(address, ':::') and len(string_split(address, '::')) <= 2 as v6 from n)
+select address, case when reason is not null then 'high_risk' when v4 is not null or v6 then 'low_risk'
+  else 'unknown' end as reputation, reason from r
+"""

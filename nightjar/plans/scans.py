@@ -270,3 +270,34 @@ def write_scan_report(spark: SparkSession, base: str, path: str | None = None,
 
 
 WRITE_SCAN_REPORT_SQL = VULN_SUMMARY_SQL
+
+
+SERVICE_DRIFT_SQL = """
+with s as (select distinct host, scan_id, port, coalesce(lower(service), 'unknown') as service
+           from scan_ports where state = 'open' and protocol = 'tcp'),
+o as (select host, scan_id, lag(scan_id) over (partition by host order by scan_id) as prev
+      from (select distinct host, scan_id from scan_ports)),
+j as (select s.host, s.scan_id, s.port, s.service, coalesce(list(b.service) filter (where b.service is not null), []) as olds
+      from s join o on s.host = o.host and s.scan_id = o.scan_id and o.prev is not null
+      left join s b on b.host = s.host and b.scan_id = o.prev and b.port = s.port
+      group by s.host, s.scan_id, s.port, s.service)
+select host, scan_id, port,
+  case when len(olds) = 0 then 'NEW_SERVICE_DETECTED' else 'SERVICE_CHANGED' end as change,
+  case when len(olds) > 0 then list_min(olds) end as old_service, service as new_service
+from j where len(olds) = 0 or not list_contains(olds, service)
+"""
+
+
+NETWORK_BASELINE_SQL = """
+with lc as (select host, max(ts) as ts from connections group by host),
+c as (select c.host, count(*) as connections, list_sort(list_distinct(list(c.local_port))) as local_ports
+      from connections c join lc on c.host = lc.host and c.ts = lc.ts group by c.host),
+ls as (select distinct on (host) host, list_sort(interfaces_up) as interfaces from host_samples order by host, ts desc),
+sc as (select host, max(scan_id) as scan_id from scan_ports group by host),
+sv as (select p.host, p.port, min(coalesce(lower(p.service), 'unknown')) as service
+       from scan_ports p join sc on p.host = sc.host and p.scan_id = sc.scan_id where p.state = 'open' group by all),
+svm as (select host, map_from_entries(list((port, service) order by port)) as services from sv group by host),
+h as (select host from c union select host from ls union select host from sc)
+select h.host, c.connections, c.local_ports, ls.interfaces, svm.services
+from h left join c using (host) left join ls using (host) left join svm using (host)
+"""
