@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightjar.functions.columns import group_key, micros, null_as, seconds_between
 from nightjar.operators.windows import (
-    DAY_US, OWN, US, own_rows, running_sum, sliced_window, trailing_count,
+    DAY_US, OWN, US, neighbour_gaps, next_time, own_rows, running_sum, sliced_window, trailing_count,
     with_time_slices,
 )
 
@@ -75,15 +75,34 @@ def port_scan_sliding(packets: DataFrame, n: int = 10, window_us: int = MINUTE_U
     """Packets whose source reached more than ``n`` distinct ports in the earlier minute.
 
     Counts distinct non-zero destination ports among strictly earlier packets of the
-    same source in ``(t - W, t)``.
+    same source in ``(t - W, t)``. A port covers the open interval (u, u + W) after each
+    of its packets at u; overlapping coverage of one port merges into one interval. The
+    count at t is then the number of intervals with start < t < end, found by one sweep:
+    +1 at each start, -1 at each end and a query at each packet, summed in time order
+    (ends before queries before starts at equal times) with the two-level running sum.
+    Work is linear in the packets and no source or port is ordered in one task.
     """
-    tagged = with_time_slices(
-        packets.withColumn("_port", F.when(F.col("dst_port") != 0, F.col("dst_port"))),
-        "ts", window_us)
-    earlier = sliced_window(["src_ip"]).rangeBetween(-(window_us - 1), -1)
-    counted = tagged.withColumn("distinct_ports",
-                                F.size(F.collect_set("_port").over(earlier)).cast("long"))
-    return own_rows(counted).filter(F.col("distinct_ports") > n).drop("_port")
+    us = micros("ts")
+    pk = packets.select("packet_id", "src_ip", "ts", "dst_port", us.alias("_u"))
+    occ = (pk.filter(F.col("dst_port").isNotNull() & (F.col("dst_port") != 0))
+             .select("src_ip", "dst_port", "_u").distinct())
+    occ = neighbour_gaps(occ, ["src_ip", "dst_port"], "_u", window_us)
+    starts = occ.filter(F.col("_gap_before").isNull()).select(
+        "src_ip", F.col("_u").alias("_at"), F.lit(2).alias("_rank"), F.lit(1).alias("_v"),
+        F.lit(None).cast("long").alias("packet_id"))
+    ends = occ.filter(F.col("_gap_after").isNull()).select(
+        "src_ip", (F.col("_u") + F.lit(window_us)).alias("_at"), F.lit(0).alias("_rank"),
+        F.lit(-1).alias("_v"), F.lit(None).cast("long").alias("packet_id"))
+    queries = pk.select("src_ip", F.col("_u").alias("_at"), F.lit(1).alias("_rank"), F.lit(0).alias("_v"),
+                        "packet_id")
+    sweep = (starts.unionByName(ends).unionByName(queries)
+                   .withColumn("_ts", F.timestamp_micros("_at")))
+    counted = running_sum(sweep, ["src_ip"], "_ts", ["_ts", "_rank", F.col("packet_id").asc_nulls_first()],
+                          "_v", "distinct_ports")
+    hits = counted.filter((F.col("_rank") == 1) & (F.col("distinct_ports") > n))
+    return (hits.select("packet_id", "distinct_ports")
+                .join(pk.select("packet_id", "src_ip", "ts"), "packet_id")
+                .select("packet_id", "src_ip", "ts", "distinct_ports"))
 
 
 def port_scan_cumulative(packets: DataFrame, n: int = 10) -> DataFrame:
@@ -200,20 +219,21 @@ def event_rate(events: DataFrame, window_s: int = 60) -> DataFrame:
     """For each second with events: events with ts in [s_end - W, s_end], both ends closed.
 
     Events are first counted per second; the closed window then covers the whole
-    seconds s - W + 1 .. s plus the events of second s - W at or after its last
-    microsecond, which are counted separately by exact time.
+    seconds s - W + 1 .. s plus the events of second s - W at its last microsecond,
+    which are counted separately. The per-second table is cut into time slices with a
+    W-second look-back, so the timeline is never ordered in one task.
     """
     us = micros("ts")
     per_sec = events.select(F.floor(us / 1_000_000).alias("sec"),
                             ((us % 1_000_000) == 999_999).alias("_edge"))
-    counts = per_sec.groupBy("sec").agg(F.count(F.lit(1)).alias("n"),
-                                        F.count_if("_edge").alias("edge"))
-    w = Window.orderBy("sec").rangeBetween(-(window_s - 1), 0)
-    lagged = Window.orderBy("sec").rangeBetween(-window_s, -window_s)
-    rated = (counts.withColumn("_full", F.sum("n").over(w))
-                   .withColumn("_edge_prev", F.coalesce(F.sum("edge").over(lagged), F.lit(0))))
-    return rated.select(F.timestamp_seconds("sec").alias("second"),
-                        (F.col("_full") + F.col("_edge_prev")).cast("long").alias("rate"))
+    counts = (per_sec.groupBy("sec").agg(F.count(F.lit(1)).alias("n"), F.count_if("_edge").alias("edge"))
+                     .withColumn("second", F.timestamp_seconds("sec")))
+    tagged = with_time_slices(counts, "second", window_s * 1_000_000)
+    full = sliced_window([]).rangeBetween(-(window_s - 1) * 1_000_000, 0)
+    edge = sliced_window([]).rangeBetween(-window_s * 1_000_000, -window_s * 1_000_000)
+    rated = (tagged.withColumn("_full", F.sum("n").over(full))
+                   .withColumn("_edge_prev", F.coalesce(F.sum("edge").over(edge), F.lit(0))))
+    return own_rows(rated).select("second", (F.col("_full") + F.col("_edge_prev")).cast("long").alias("rate"))
 
 
 def threat_level(critical: Column, high: Column, medium: Column | None = None) -> Column:
@@ -270,12 +290,11 @@ def counter_increase(samples: DataFrame, counter: str = "bytes_recv",
 def silent_gaps(events: DataFrame, key: str, gap_us: int, as_of: str | None) -> DataFrame:
     """Gaps longer than ``gap_us`` between consecutive events of a key.
 
-    The last event of a key is followed by ``as_of`` when given, else it closes nothing.
+    The next event comes from the time-sliced ``next_time``; the last event of a key is
+    followed by ``as_of`` when given, else it closes nothing.
     """
-    w = Window.partitionBy(key).orderBy("ts")
-    nxt = F.lead("ts").over(w)
+    g = next_time(events.select(key, "ts"), [key], "ts", "silent_until")
     if as_of is not None:
-        nxt = F.coalesce(nxt, F.to_timestamp(F.lit(as_of)))
-    g = events.select(key, "ts").withColumn("silent_until", nxt)
+        g = g.withColumn("silent_until", F.coalesce("silent_until", F.to_timestamp(F.lit(as_of))))
     return (g.filter(micros("silent_until") - micros("ts") > gap_us)
              .select(key, F.col("ts").alias("silent_from"), "silent_until"))

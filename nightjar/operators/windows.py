@@ -108,3 +108,47 @@ def running_sum(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str
     joined = base.join(offsets, cond, "inner").drop(*["_o_" + k for k in [*keys, SLICE]])
     return (joined.withColumn(out, F.col("_offset") + F.sum("_v").over(inner))
                   .drop("_v", "_offset", SLICE))
+
+
+def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str,
+              slice_us: int = DAY_US) -> DataFrame:
+    """The next ``ts`` of the same key (a ``lead``), computed per (key, slice).
+
+    The last row of a slice takes the first time of the key's next non-empty slice,
+    read from a table of one row per key and slice, so no key is ordered in one task.
+    """
+    base = df.withColumn(SLICE, F.floor(micros(ts) / F.lit(slice_us)))
+    firsts = base.groupBy(*keys, SLICE).agg(F.min(ts).alias("_first"))
+    nxt = firsts.withColumn("_next_first", F.lead("_first").over(
+        Window.partitionBy(*keys).orderBy(SLICE))).drop("_first")
+    nxt = nxt.select(*[F.col(k).alias("_o_" + k) for k in [*keys, SLICE]], "_next_first")
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("_o_" + k)) for k in [*keys, SLICE]])
+    joined = base.join(nxt, cond, "inner").drop(*["_o_" + k for k in [*keys, SLICE]])
+    inner = Window.partitionBy(*keys, SLICE).orderBy(ts)
+    return (joined.withColumn(out, F.coalesce(F.lead(ts).over(inner), F.col("_next_first")))
+                  .drop("_next_first", SLICE))
+
+
+def neighbour_gaps(df: DataFrame, keys: Sequence[str], us: str, horizon_us: int,
+                   slice_us: int | None = None) -> DataFrame:
+    """Adds ``_gap_before`` and ``_gap_after``: distance in microseconds to the previous
+    and next row of the same key, or null when it is ``horizon_us`` or more away.
+
+    Both are time-sliced: rows within the horizon are copied into the neighbouring
+    slice, so a key with many rows never sorts in one task.
+    """
+    slice_us = slice_us or default_slice(horizon_us)
+    out = df
+    for direction, name in ((1, "_gap_before"), (-1, "_gap_after")):
+        t = F.col(us) * direction
+        s = F.floor(t / F.lit(slice_us))
+        copy = t >= (s + 1) * F.lit(slice_us) - F.lit(horizon_us)
+        tags = F.array_compact(F.array(F.struct(s.alias("s"), F.lit(True).alias("own")),
+                                       F.when(copy, F.struct((s + 1).alias("s"), F.lit(False).alias("own")))))
+        tagged = (out.withColumn("_t", t).withColumn("_tag", F.explode(tags))
+                     .withColumn("_s", F.col("_tag.s")).withColumn("_own", F.col("_tag.own")).drop("_tag"))
+        w = Window.partitionBy(*keys, "_s").orderBy("_t")
+        gap = F.col("_t") - F.lag("_t").over(w)
+        tagged = tagged.withColumn(name, F.when(gap < horizon_us, gap))
+        out = tagged.filter("_own").drop("_t", "_s", "_own")
+    return out

@@ -240,3 +240,37 @@ def test_web_attack_categories(spark):
                                 ("/run?cmd=;cat%20/etc/shadow",), ("/plain",)], "uri string")
     got = [tuple(r.categories) for r in rules.detect_web_attacks(df).collect()]
     assert got == [("traversal",), ("sql_injection",), ("xss",), ("shell",)]
+
+
+def _brute_sliding(rows, w_s=60):
+    out = {}
+    for pid, t, src, port in rows:
+        ports = {p for q, u, s, p in rows if s == src and p not in (None, 0) and t - w_s < u < t}
+        out[pid] = len(ports)
+    return out
+
+
+def test_sliding_port_scan_equals_brute_force(spark):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(600):
+        src = rnd.choice(["a", "b", "c"])
+        t = rnd.choice([rnd.uniform(0, 400), float(rnd.randint(0, 400))])
+        port = rnd.choice([None, 0] + list(range(1, 25)))
+        rows.append((i, t, src, port))
+    rows += [(1000, 100.0, "a", 5), (1001, 160.0, "a", 6), (1002, 160.0, "a", 7)]
+    df = spark.createDataFrame([(p, at(t), s, q) for p, t, s, q in rows],
+                               "packet_id long, ts timestamp, src_ip string, dst_port int")
+    got = {r.packet_id: r.distinct_ports for r in correlate.port_scan_sliding(df, n=3).collect()}
+    want = {k: v for k, v in _brute_sliding(rows).items() if v > 3}
+    assert got == want
+
+
+def test_next_time_equals_lead(spark):
+    rnd = random.Random(4)
+    rows = [(i, at(rnd.uniform(0, 4 * 86400)), rnd.choice(["h1", "h2"])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp, host string")
+    got = windows.next_time(df, ["host"], "ts", "nxt")
+    plain = df.withColumn("nxt", F.lead("ts").over(Window.partitionBy("host").orderBy("ts")))
+    assert sorted((r.ts, r.host, r.nxt) for r in got.collect()) == sorted(
+        (r.ts, r.host, r.nxt) for r in plain.collect())
