@@ -152,3 +152,25 @@ def neighbour_gaps(df: DataFrame, keys: Sequence[str], us: str, horizon_us: int,
         tagged = tagged.withColumn(name, F.when(gap < horizon_us, gap))
         out = tagged.filter("_own").drop("_t", "_s", "_own")
     return out
+
+
+def with_row_buckets(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str | Column],
+                     lookback_rows: int, bucket_rows: int = 100_000) -> DataFrame:
+    """Rows tagged for row-count frames (the last ``lookback_rows`` rows of a key).
+
+    Each row gets its position ``_idx`` in the key's order (a two-level running count),
+    then a bucket of ``bucket_rows`` positions; the last ``lookback_rows`` rows of each
+    bucket are copied into the next one as context (``_own`` false). A frame of up to
+    ``lookback_rows`` preceding rows is then complete inside (key, bucket), and no key
+    holds more than one bucket plus its context in a task.
+    """
+    if lookback_rows >= bucket_rows:
+        raise ValueError("look-back must be shorter than a bucket")
+    indexed = running_sum(df.withColumn("_one", F.lit(1)), keys, ts, order, "_one", "_idx").drop("_one")
+    pos = F.col("_idx") - 1
+    b = F.floor(pos / F.lit(bucket_rows))
+    copy = pos % F.lit(bucket_rows) >= F.lit(bucket_rows - lookback_rows)
+    tags = F.array_compact(F.array(F.struct(b.alias("_b"), F.lit(True).alias(OWN)),
+                                   F.when(copy, F.struct((b + 1).alias("_b"), F.lit(False).alias(OWN)))))
+    return (indexed.withColumn("_tag", F.explode(tags))
+                   .withColumn("_b", F.col("_tag._b")).withColumn(OWN, F.col(f"_tag.{OWN}")).drop("_tag"))

@@ -312,24 +312,32 @@ TIE_BREAK = ["received_at", "source", "event_type", "severity", "user", "target_
 
 
 def trailing_features(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
-    """The six activity features over each host's last ``n`` events (row frames)."""
+    """The six activity features over each host's last ``n`` events (row frames).
+
+    Rows are numbered per host and cut into buckets that carry the previous bucket's
+    last ``n - 1`` rows, so a busy host is spread over many tasks.
+    """
+    from pyspark.sql import Window
+
+    from nightjar.operators.windows import OWN, with_row_buckets
+
     ev = tables.timed_events(spark, base).filter(F.col("host").isNotNull())
     err, late = _features(ev)
     ev = ev.withColumn("_err", err).withColumn("_late", late).withColumn(
         "_user", F.when(F.col("user") != "", F.col("user")))
-    from pyspark.sql import Window
-
     # Ties in (ts, event_id) are broken by the other columns, so frames are deterministic.
     ties = [F.col(c).asc_nulls_first() for c in TIE_BREAK]
-    w = (Window.partitionBy("host").orderBy("ts", F.col("event_id").asc_nulls_first(), *ties)
-               .rowsBetween(-(n - 1), 0))
-    return ev.select(
-        "host", "event_id", "ts",
+    order = ["ts", F.col("event_id").asc_nulls_first(), *ties]
+    tagged = with_row_buckets(ev, ["host"], "ts", order, n - 1)
+    w = Window.partitionBy("host", "_b").orderBy("_idx").rowsBetween(-(n - 1), 0)
+    out = tagged.select(
+        "host", "event_id", "ts", OWN,
         F.count(F.lit(1)).over(w).alias("events"),
         F.size(F.collect_set("_user").over(w)).cast("long").alias("users"),
         F.size(F.collect_set("source_ip").over(w)).cast("long").alias("sources"),
         F.avg("_err").over(w).alias("error_share"),
         F.avg("_late").over(w).alias("after_hours"))
+    return out.filter(F.col(OWN)).drop(OWN)
 
 
 # ---------------------------------------------------------------- alerts and incidents

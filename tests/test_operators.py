@@ -274,3 +274,14 @@ def test_next_time_equals_lead(spark):
     plain = df.withColumn("nxt", F.lead("ts").over(Window.partitionBy("host").orderBy("ts")))
     assert sorted((r.ts, r.host, r.nxt) for r in got.collect()) == sorted(
         (r.ts, r.host, r.nxt) for r in plain.collect())
+
+
+def test_row_buckets_equal_plain_row_frames(spark):
+    rnd = random.Random(12)
+    rows = [(i, at(rnd.uniform(0, 3 * 86400)), rnd.choice(["h1", "h2"]), rnd.randint(0, 9)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp, host string, v int")
+    tagged = windows.with_row_buckets(df, ["host"], "ts", ["ts", "id"], 4, bucket_rows=37)
+    w = Window.partitionBy("host", "_b").orderBy("_idx").rowsBetween(-4, 0)
+    got = tagged.withColumn("s", F.sum("v").over(w)).filter(F.col(windows.OWN))
+    plain = df.withColumn("s", F.sum("v").over(Window.partitionBy("host").orderBy("ts", "id").rowsBetween(-4, 0)))
+    assert sorted((r.id, r.s) for r in got.collect()) == sorted((r.id, r.s) for r in plain.collect())
