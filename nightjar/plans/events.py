@@ -22,7 +22,7 @@ def _etype(df: DataFrame) -> DataFrame:
 def brute_force_frequency(spark: SparkSession, base: str, n: int = 5,
                           window_us: int = 30 * MINUTE_US) -> DataFrame:
     """Failed logins whose (source_ip, target_user) reach ``n`` failures in the window."""
-    ev = _etype(tables.timed_events(spark, base)).filter(F.col("etype") == "login_failed")
+    ev = tables.timed_events(spark, base, norm("event_type") == "login_failed")
     alerts = correlate.correlate_frequency(ev, ["source_ip", "target_user"], n, window_us,
                                            "brute_force", "high")
     return alerts.select("event_id", "ts", "group_key", "in_window", "rule_name", "severity")
@@ -48,10 +48,10 @@ having count(*) >= 5
 def exfiltration_filtered(spark: SparkSession, base: str, n: int = 10,
                           window_us: int = 30 * MINUTE_US, min_size: float = 1_000_000) -> DataFrame:
     """Large outbound transfers by (source_ip, user) reaching ``n`` in the window."""
-    ev = _etype(tables.timed_events(spark, base))
-    ev = ev.filter(F.col("etype").isin("file_access", "network_connection")
-                   & (json_text("data", "$.direction") == "outbound")
-                   & (json_number("data", "$.size") >= min_size))
+    ev = tables.timed_events(
+        spark, base, norm("event_type").isin("file_access", "network_connection")
+        & (json_text("data", "$.direction") == "outbound")
+        & (json_number("data", "$.size") >= min_size))
     alerts = correlate.correlate_frequency(ev, ["source_ip", "user"], n, window_us,
                                            "data_exfiltration", "high")
     return alerts.select("event_id", "ts", "group_key", "in_window", "rule_name", "severity")
@@ -81,8 +81,9 @@ having count(*) >= 10
 def escalation_sequence(spark: SparkSession, base: str,
                         window_us: int = 30 * MINUTE_US) -> DataFrame:
     """login_success, then privilege_change, then admin_action by one user within W."""
-    ev = _etype(tables.timed_events(spark, base)).filter(F.col("user").isNotNull())
-    ev = ev.filter(F.col("etype").isin("login_success", "privilege_change", "admin_action"))
+    ev = _etype(tables.timed_events(
+        spark, base, F.col("user").isNotNull()
+        & norm("event_type").isin("login_success", "privilege_change", "admin_action")))
     steps = [F.col("etype") == "login_success", F.col("etype") == "privilege_change",
              F.col("etype") == "admin_action"]
     hits = correlate.correlate_sequence(ev, steps, ["user"], window_us)
@@ -111,7 +112,7 @@ group by a.event_id, a."user", a.ts, a.source, a.received_at, a.host, a.event_ty
 
 def threshold_patterns(spark: SparkSession, base: str) -> DataFrame:
     """Declared per-source thresholds: brute force, low-port scan, exfiltration, escalation."""
-    ev = _etype(tables.timed_events(spark, base)).filter(F.col("source_ip").isNotNull())
+    ev = _etype(tables.timed_events(spark, base, F.col("source_ip").isNotNull()))
     port = json_number("data", "$.dst_port")
     size = json_number("data", "$.size")
     presets = [
@@ -230,7 +231,9 @@ THREAT_PATTERNS = [
 def threat_patterns(spark: SparkSession, base: str, as_of: str = AS_OF,
                     patterns=THREAT_PATTERNS) -> DataFrame:
     """Pooled counts per source_ip in each pattern's look-back, and the overall score."""
-    ev = _etype(tables.events(spark, base))
+    types = sorted({t for _, ts_, *_ in patterns for t in ts_})
+    ev = _etype(tables.events(spark, base, norm("event_type").isin(types)
+                              & (F.col("ts") <= F.to_timestamp(F.lit(as_of)))))
     spec = spark.createDataFrame(
         [(name, t, n, secs, sev, score) for name, types, n, secs, sev, score in patterns
          for t in types],
@@ -321,7 +324,7 @@ def trailing_features(spark: SparkSession, base: str, n: int = 100) -> DataFrame
 
     from nightjar.operators.windows import OWN, with_row_buckets
 
-    ev = tables.timed_events(spark, base).filter(F.col("host").isNotNull())
+    ev = tables.timed_events(spark, base, F.col("host").isNotNull())
     err, late = _features(ev)
     ev = ev.withColumn("_err", err).withColumn("_late", late).withColumn(
         "_user", F.when(F.col("user") != "", F.col("user")))
@@ -355,7 +358,7 @@ def alerts_from_events(ev: DataFrame) -> DataFrame:
 
 def promote_events(spark: SparkSession, base: str, store: bool = False) -> DataFrame:
     """Alerts for distinct high and critical events; ``store`` appends them to the alert table."""
-    alerts = alerts_from_events(tables.events(spark, base))
+    alerts = alerts_from_events(tables.events(spark, base, norm("severity").isin("high", "critical")))
     out = alerts.select("alert_id", "ts", "rule_name", "severity", "status")
     if store:
         from nightjar.sources import sinks
@@ -379,9 +382,9 @@ INCIDENT_TYPES = ["security_alert", "malware_detected", "port_scan", "privilege_
 
 def escalate_incidents(spark: SparkSession, base: str) -> DataFrame:
     """Incidents for high or critical events of the incident types."""
-    ev = tables.events(spark, base).filter(F.col("event_id").isNotNull())
     sev = F.coalesce(norm("severity"), F.lit("medium"))
-    inc = ev.filter(sev.isin("high", "critical") & norm("event_type").isin(INCIDENT_TYPES))
+    inc = tables.events(spark, base, F.col("event_id").isNotNull() & sev.isin("high", "critical")
+                        & norm("event_type").isin(INCIDENT_TYPES))
     return inc.select(short_hash(F.col("event_id"), "inc_").alias("incident_id"), "event_id",
                       F.col("event_type").alias("title"), "source", sev.alias("severity"),
                       F.lit("new").alias("status"), (sev == "critical").alias("needs_response"))
@@ -504,7 +507,7 @@ group by s.second
 
 
 def running_threat_level(spark: SparkSession, base: str) -> DataFrame:
-    alerts = alerts_from_events(tables.events(spark, base)).filter(F.col("ts").isNotNull())
+    alerts = alerts_from_events(tables.timed_events(spark, base, norm("severity").isin("high", "critical")))
     return correlate.running_threat_level(alerts)
 
 
@@ -527,7 +530,7 @@ from r
 
 def silent_sources(spark: SparkSession, base: str, as_of: str = AS_OF,
                    gap_s: int = 300) -> DataFrame:
-    ev = tables.timed_events(spark, base).filter(F.col("host").isNotNull())
+    ev = tables.timed_events(spark, base, F.col("host").isNotNull())
     return correlate.silent_gaps(ev, "host", gap_s * 1_000_000, as_of)
 
 

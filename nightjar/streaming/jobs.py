@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nightjar.functions.columns import norm
+from nightjar.tables import fingerprint
 from nightjar.operators.correlate import threat_level
 from nightjar.streaming import keyed
 
@@ -40,10 +41,17 @@ def start(result: DataFrame, sink: str, checkpoint: str, mode: str = "append",
     return w.start()
 
 
+def drop_repeats(events: DataFrame) -> DataFrame:
+    """Exact repeats dropped within the watermark; the state holds a 128-bit row
+    fingerprint per row instead of the row itself."""
+    h1, h2 = fingerprint(events)
+    return (events.withColumn("_fp1", h1).withColumn("_fp2", h2)
+                  .dropDuplicatesWithinWatermark(["_fp1", "_fp2"]).drop("_fp1", "_fp2"))
+
+
 def in_time_events(events: DataFrame, delay: str = LATENESS) -> DataFrame:
     """Events with a time, a watermark of ``delay`` and exact repeats dropped."""
-    return (events.filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
-                  .dropDuplicatesWithinWatermark())
+    return drop_repeats(events.filter(F.col("ts").isNotNull()).withWatermark("ts", delay))
 
 
 def brute_force(events: DataFrame, n: int = 5, window_us: int = 30 * MINUTE_US) -> DataFrame:
@@ -98,7 +106,7 @@ def threat_level_live(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     Repeats are redelivered whole rows, so they share their arrival time; deduplicating
     within a watermark on arrival keeps the state bounded.
     """
-    ev = events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark()
+    ev = drop_repeats(events.withWatermark("received_at", delay))
     sev = norm("severity")
     counts = ev.agg(*[F.count_if(sev == s).alias(s) for s in ("low", "medium", "high", "critical")])
     return counts.select("low", "medium", "high", "critical",

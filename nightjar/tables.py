@@ -6,7 +6,7 @@ Parquet reader, so a job that needs two columns reads two columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.session import ensure_utc
@@ -39,14 +39,45 @@ def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     return df.distinct()
 
 
-def events(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct raw security events."""
-    return read(spark, base, "sec_events").distinct()
+def fingerprint(df: DataFrame) -> tuple:
+    """Two 64-bit hashes over every column, with each column's null flag hashed too.
+
+    Hash functions skip nulls, so the flags keep rows such as (a, null) and (null, a)
+    apart. Two hashes give 128 bits: at 10^11 rows the chance of any collision is
+    about 10^-17.
+    """
+    parts = [F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns]
+    return (F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts))
+
+
+def distinct_by_fingerprint(df: DataFrame) -> DataFrame:
+    """Drop repeated rows, shuffling only the fingerprint and the columns used later.
+
+    ``distinct()`` would carry every column through the shuffle, including messages
+    of tens of kilobytes; after column pruning this carries the 128-bit fingerprint
+    and whatever the calling job reads.
+    """
+    h1, h2 = fingerprint(df)
+    return (df.withColumn("_fp1", h1).withColumn("_fp2", h2)
+              .dropDuplicates(["_fp1", "_fp2"]).drop("_fp1", "_fp2"))
+
+
+def events(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+    """Distinct raw security events, optionally only those meeting ``where``.
+
+    Repeats are whole-row copies, so a row filter can run before the deduplication:
+    it reaches the scan and shrinks the shuffle.
+    """
+    df = read(spark, base, "sec_events")
+    if where is not None:
+        df = df.filter(where)
+    return distinct_by_fingerprint(df)
 
 
-def timed_events(spark: SparkSession, base: str) -> DataFrame:
+def timed_events(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
     """Distinct raw security events that carry an event time."""
-    return events(spark, base).filter(F.col("ts").isNotNull())
+    cond = F.col("ts").isNotNull()
+    return events(spark, base, cond if where is None else cond & where)
 
 
 def packets(spark: SparkSession, base: str) -> DataFrame:
