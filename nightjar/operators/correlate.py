@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightjar.functions.columns import group_key, micros, null_as, seconds_between
 from nightjar.operators.windows import (
-    DAY_US, OWN, US, neighbour_gaps, next_time, own_rows, running_sum, sliced_window, trailing_count,
+    DAY_US, HOUR_US, OWN, SLICE, US, next_time, own_rows, running_sum, sliced_window, trailing_count,
     with_time_slices,
 )
 
@@ -71,38 +71,46 @@ def correlate_sequence(events: DataFrame, steps: Sequence[Column], keys: Sequenc
     return own_rows(hits.drop(*drop).withColumn(OWN, F.lit(True)))
 
 
-def port_scan_sliding(packets: DataFrame, n: int = 10, window_us: int = MINUTE_US) -> DataFrame:
+def port_scan_sliding(packets: DataFrame, n: int = 10, window_us: int = MINUTE_US,
+                      slice_us: int = HOUR_US) -> DataFrame:
     """Packets whose source reached more than ``n`` distinct ports in the earlier minute.
 
     Counts distinct non-zero destination ports among strictly earlier packets of the
-    same source in ``(t - W, t)``. A port covers the open interval (u, u + W) after each
-    of its packets at u; overlapping coverage of one port merges into one interval. The
-    count at t is then the number of intervals with start < t < end, found by one sweep:
-    +1 at each start, -1 at each end and a query at each packet, summed in time order
-    (ends before queries before starts at equal times) with the two-level running sum.
-    Work is linear in the packets and no source or port is ordered in one task.
+    same source in ``(t - W, t)``. Packets are cut into (source, time slice) groups, with
+    the last ``W`` of each slice copied into the next one, so every packet's frame is
+    complete inside its own group and a scanning source spreads over many tasks.
+
+    Inside a group a port covers the open interval (u, u + W) after each of its packets
+    at u; overlapping coverage of one port merges into one interval (found with
+    ``lag``/``lead`` per port). The count at t is the number of intervals with
+    start < t < end: a running sum of +1 at starts and -1 at ends, read at each packet
+    (ends before packets before starts at equal times). Work is linear in the packets.
     """
-    us = micros("ts")
-    pk = packets.select("packet_id", "src_ip", "ts", "dst_port", us.alias("_u"))
-    occ = (pk.filter(F.col("dst_port").isNotNull() & (F.col("dst_port") != 0))
-             .select("src_ip", "dst_port", "_u").distinct())
-    occ = neighbour_gaps(occ, ["src_ip", "dst_port"], "_u", window_us)
-    starts = occ.filter(F.col("_gap_before").isNull()).select(
-        "src_ip", F.col("_u").alias("_at"), F.lit(2).alias("_rank"), F.lit(1).alias("_v"),
-        F.lit(None).cast("long").alias("packet_id"))
-    ends = occ.filter(F.col("_gap_after").isNull()).select(
-        "src_ip", (F.col("_u") + F.lit(window_us)).alias("_at"), F.lit(0).alias("_rank"),
-        F.lit(-1).alias("_v"), F.lit(None).cast("long").alias("packet_id"))
-    queries = pk.select("src_ip", F.col("_u").alias("_at"), F.lit(1).alias("_rank"), F.lit(0).alias("_v"),
-                        "packet_id")
-    sweep = (starts.unionByName(ends).unionByName(queries)
-                   .withColumn("_ts", F.timestamp_micros("_at")))
-    counted = running_sum(sweep, ["src_ip"], "_ts", ["_ts", "_rank", F.col("packet_id").asc_nulls_first()],
-                          "_v", "distinct_ports")
-    hits = counted.filter((F.col("_rank") == 1) & (F.col("distinct_ports") > n))
-    return (hits.select("packet_id", "distinct_ports")
-                .join(pk.select("packet_id", "src_ip", "ts"), "packet_id")
-                .select("packet_id", "src_ip", "ts", "distinct_ports"))
+    pk = with_time_slices(packets.select("packet_id", "src_ip", "ts", "dst_port"), "ts",
+                          window_us, slice_us)
+    per_port = Window.partitionBy("src_ip", "dst_port", SLICE).orderBy(US)
+    prev_gap = F.col(US) - F.lag(US).over(per_port)
+    next_gap = F.lead(US).over(per_port) - F.col(US)
+    marks = F.array_compact(F.array(
+        F.when(prev_gap.isNull() | (prev_gap >= window_us),
+               F.struct(F.col(US).alias("_at"), F.lit(2).alias("_rank"), F.lit(1).alias("_v"))),
+        F.when(next_gap.isNull() | (next_gap >= window_us),
+               F.struct((F.col(US) + F.lit(window_us)).alias("_at"), F.lit(0).alias("_rank"),
+                        F.lit(-1).alias("_v")))))
+    bounds = (pk.filter(F.col("dst_port").isNotNull() & (F.col("dst_port") != 0))
+                .select("src_ip", SLICE, marks.alias("_marks"))
+                .select("src_ip", SLICE, F.explode("_marks").alias("_m"))
+                .select("src_ip", SLICE, "_m._at", "_m._rank", "_m._v",
+                        F.lit(None).cast("long").alias("packet_id"),
+                        F.lit(None).cast("timestamp").alias("ts")))
+    probes = pk.filter(F.col(OWN)).select(
+        "src_ip", SLICE, F.col(US).alias("_at"), F.lit(1).alias("_rank"), F.lit(0).alias("_v"),
+        "packet_id", "ts")
+    sweep = Window.partitionBy("src_ip", SLICE).orderBy("_at", "_rank").rowsBetween(
+        Window.unboundedPreceding, 0)
+    counted = bounds.unionByName(probes).withColumn("distinct_ports", F.sum("_v").over(sweep))
+    return (counted.filter((F.col("_rank") == 1) & (F.col("distinct_ports") > n))
+                   .select("packet_id", "src_ip", "ts", F.col("distinct_ports").cast("long")))
 
 
 def port_scan_cumulative(packets: DataFrame, n: int = 10) -> DataFrame:

@@ -129,31 +129,6 @@ def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str,
                   .drop("_next_first", SLICE))
 
 
-def neighbour_gaps(df: DataFrame, keys: Sequence[str], us: str, horizon_us: int,
-                   slice_us: int | None = None) -> DataFrame:
-    """Adds ``_gap_before`` and ``_gap_after``: distance in microseconds to the previous
-    and next row of the same key, or null when it is ``horizon_us`` or more away.
-
-    Both are time-sliced: rows within the horizon are copied into the neighbouring
-    slice, so a key with many rows never sorts in one task.
-    """
-    slice_us = slice_us or default_slice(horizon_us)
-    out = df
-    for direction, name in ((1, "_gap_before"), (-1, "_gap_after")):
-        t = F.col(us) * direction
-        s = F.floor(t / F.lit(slice_us))
-        copy = t >= (s + 1) * F.lit(slice_us) - F.lit(horizon_us)
-        tags = F.array_compact(F.array(F.struct(s.alias("s"), F.lit(True).alias("own")),
-                                       F.when(copy, F.struct((s + 1).alias("s"), F.lit(False).alias("own")))))
-        tagged = (out.withColumn("_t", t).withColumn("_tag", F.explode(tags))
-                     .withColumn("_s", F.col("_tag.s")).withColumn("_own", F.col("_tag.own")).drop("_tag"))
-        w = Window.partitionBy(*keys, "_s").orderBy("_t")
-        gap = F.col("_t") - F.lag("_t").over(w)
-        tagged = tagged.withColumn(name, F.when(gap < horizon_us, gap))
-        out = tagged.filter("_own").drop("_t", "_s", "_own")
-    return out
-
-
 def with_row_buckets(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str | Column],
                      lookback_rows: int, bucket_rows: int = 100_000) -> DataFrame:
     """Rows tagged for row-count frames (the last ``lookback_rows`` rows of a key).

@@ -261,9 +261,12 @@ def test_sliding_port_scan_equals_brute_force(spark):
     rows += [(1000, 100.0, "a", 5), (1001, 160.0, "a", 6), (1002, 160.0, "a", 7)]
     df = spark.createDataFrame([(p, at(t), s, q) for p, t, s, q in rows],
                                "packet_id long, ts timestamp, src_ip string, dst_port int")
-    got = {r.packet_id: r.distinct_ports for r in correlate.port_scan_sliding(df, n=3).collect()}
     want = {k: v for k, v in _brute_sliding(rows).items() if v > 3}
+    got = {r.packet_id: r.distinct_ports for r in correlate.port_scan_sliding(df, n=3).collect()}
     assert got == want
+    # Slices of 70 s put many slice edges inside the 60 s frames.
+    sliced = correlate.port_scan_sliding(df, n=3, slice_us=70 * 1_000_000)
+    assert {r.packet_id: r.distinct_ports for r in sliced.collect()} == want
 
 
 def test_next_time_equals_lead(spark):
