@@ -49,6 +49,15 @@ def field_rule_condition(data_variant: Column, rule: Mapping[str, Any],
     return cond
 
 
+def field_rule_hit(rules: Sequence[Mapping[str, Any]], data: str = "data") -> Column:
+    """``struct(rule_name, level)`` of the first field rule the JSON ``data`` matches, else null."""
+    v = F.try_parse_json(F.col(data))
+    name = first_label([(r["name"], field_rule_condition(v, r["match"])) for r in rules])
+    levels = {r["name"]: r.get("level") or "medium" for r in rules}
+    level_map = F.create_map(*[x for k, lv in levels.items() for x in (F.lit(k), F.lit(lv))])
+    return F.when(name.isNotNull(), F.struct(name.alias("rule_name"), level_map[name].alias("level")))
+
+
 def match_field_rules(events: DataFrame, rules: Sequence[Mapping[str, Any]],
                       data: str = "data") -> DataFrame:
     """Rows whose JSON ``data`` matches a field rule; the first matching rule wins.
@@ -56,16 +65,11 @@ def match_field_rules(events: DataFrame, rules: Sequence[Mapping[str, Any]],
     ``rules`` are mappings with ``name``, ``match`` (the field rule) and an optional
     ``level`` (medium when absent). Unparsable data matches nothing.
     """
-    v = F.try_parse_json(F.col(data))
-    pairs = [(r["name"], field_rule_condition(v, r["match"])) for r in rules]
-    levels = {r["name"]: r.get("level") or "medium" for r in rules}
-    level_map = F.create_map(*[x for k, lv in levels.items() for x in (F.lit(k), F.lit(lv))])
-    hit = events.withColumn("rule_name", first_label(pairs))
-    return (hit.filter(F.col("rule_name").isNotNull())
-               .withColumn("level", level_map[F.col("rule_name")]))
-
+    hit = events.withColumn("_hit", field_rule_hit(rules, data))
+    return (hit.filter(F.col("_hit").isNotNull())
+               .withColumn("rule_name", F.col("_hit.rule_name"))
+               .withColumn("level", F.col("_hit.level")).drop("_hit"))
 
-# ---------------------------------------------------------------- selection (Sigma-style) rules
 
 def _selection_value(df_fields: Mapping[str, Column], key: str) -> tuple[Column, str | None]:
     field, _, modifier = key.partition("|")
@@ -111,14 +115,18 @@ def sigma_condition(fields: Mapping[str, Column], rule: Mapping[str, Any]) -> Co
     return selection_condition(fields, detection[name])
 
 
-def match_sigma_rules(events: DataFrame, rules: Sequence[Mapping[str, Any]],
-                      fields: Mapping[str, Column]) -> DataFrame:
-    """One row per input row and matching rule, with the rule's title and level."""
-    matches = F.array_compact(F.array(*[
+def sigma_hits(rules: Sequence[Mapping[str, Any]], fields: Mapping[str, Column]) -> Column:
+    """Array of ``struct(title, level)``, one per selection rule the row meets."""
+    return F.array_compact(F.array(*[
         F.when(sigma_condition(fields, r), F.struct(F.lit(r["title"]).alias("title"),
                                                     F.lit(r.get("level", "medium")).alias("level")))
         for r in rules]))
-    return (events.withColumn("_m", F.explode(matches))
+
+
+def match_sigma_rules(events: DataFrame, rules: Sequence[Mapping[str, Any]],
+                      fields: Mapping[str, Column]) -> DataFrame:
+    """One row per input row and matching rule, with the rule's title and level."""
+    return (events.withColumn("_m", F.explode(sigma_hits(rules, fields)))
                   .withColumn("title", F.col("_m.title"))
                   .withColumn("level", F.col("_m.level")).drop("_m"))
 
@@ -150,16 +158,22 @@ def match_signatures(df: DataFrame, text: Column,
               .withColumn("severity", F.col("_m.severity")).drop("_m"))
 
 
+def regex_rule_hit(rules: Sequence[tuple[str, str, str]], data: str = "data") -> Column:
+    """``struct(rule_name, severity)`` of the first rule regex found in ``data``, else null."""
+    text = F.col(data)
+    name = first_label([(n, F.coalesce(text.rlike(rx), F.lit(False))) for n, rx, _ in rules])
+    sev = F.create_map(*[x for n, _, sv in rules for x in (F.lit(n), F.lit(sv))])
+    return F.when(name.isNotNull(), F.struct(name.alias("rule_name"), sev[name].alias("severity")))
+
+
 def first_regex_rule(events: DataFrame, rules: Sequence[tuple[str, str, str]],
                      data: str = "data") -> DataFrame:
     """Rows whose ``data`` contains a match of a rule regex; the first rule names it."""
-    text = F.col(data)
-    pairs = [(name, F.coalesce(text.rlike(rx), F.lit(False))) for name, rx, _ in rules]
-    sev = F.create_map(*[x for name, _, s in rules for x in (F.lit(name), F.lit(s))])
-    return (events.withColumn("rule_name", first_label(pairs))
-                  .filter(F.col("rule_name").isNotNull())
-                  .withColumn("severity", sev[F.col("rule_name")])
-                  .withColumn("kind", F.lit("event_rule_match")))
+    hit = events.withColumn("_hit", regex_rule_hit(rules, data))
+    return (hit.filter(F.col("_hit").isNotNull())
+               .withColumn("rule_name", F.col("_hit.rule_name"))
+               .withColumn("severity", F.col("_hit.severity"))
+               .withColumn("kind", F.lit("event_rule_match")).drop("_hit"))
 
 
 # ---------------------------------------------------------------- log line rules

@@ -163,30 +163,33 @@ from m where rule_name is not null
 """
 
 
-def all_findings(spark: SparkSession, base: str) -> DataFrame:
-    """Findings of the three rule detectors as (event_id, detector, severity)."""
-    f1 = match_field_rules(spark, base).select("event_id", F.lit("field_rules").alias("detector"),
-                                               F.col("level").alias("severity"))
-    f2 = match_sigma_rules(spark, base).select("event_id", F.lit("sigma").alias("detector"),
-                                               F.col("level").alias("severity"))
-    f3 = first_regex_rule(spark, base).select("event_id", F.lit("regex").alias("detector"), "severity")
-    return f1.unionByName(f2).unionByName(f3)
-
-
-def rollup(findings: DataFrame) -> DataFrame:
-    """Per event: top severity by rank, whether response is needed, and the finding count."""
-    ranked = findings.withColumn("_rank", severity_rank(norm("severity")))
-    per = ranked.groupBy("event_id").agg(F.max("_rank").alias("_top"),
-                                         F.count(F.lit(1)).alias("findings"))
+def rollup_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Per event, the top severity of the three rule detectors and the number of findings.
+
+    The detectors are evaluated side by side in one scan of the events: each row yields
+    its list of finding levels, reduced to (top rank, count) before the group-by, so
+    the shuffle carries one small row per event row with a finding and partial
+    aggregation merges repeats of an event on the map side.
+    """
+    ev = tables.read(spark, base, "sec_events").filter(F.col("event_id").isNotNull())
+    field = rules.field_rule_hit(FIELD_RULES)
+    regex = rules.regex_rule_hit(REGEX_RULES)
+    sigma = rules.sigma_hits(SIGMA_RULES, event_fields())
+    levels = F.array_compact(F.concat(F.array(field["level"]),
+                                      F.transform(sigma, lambda m: m["level"]),
+                                      F.array(regex["severity"])))
+    per_row = (ev.select("event_id", levels.alias("_levels"))
+                 .filter(F.size("_levels") > 0)
+                 .select("event_id",
+                         F.array_max(F.transform("_levels", lambda lv: severity_rank(norm(lv)))).alias("_rank"),
+                         F.size("_levels").alias("_n")))
+    per = per_row.groupBy("event_id").agg(F.max("_rank").alias("_top"),
+                                          F.sum("_n").cast("long").alias("findings"))
     severe = F.col("_top") >= 3
     return per.select("event_id", F.when(severe, severity_of_rank("_top")).otherwise("info").alias("severity"),
                       severe.alias("response_needed"), "findings")
 
 
-def rollup_findings(spark: SparkSession, base: str) -> DataFrame:
-    return rollup(all_findings(spark, base).filter(F.col("event_id").isNotNull()))
-
-
 ROLLUP_FINDINGS_SQL = f"""
 with f as (
   select event_id, level as severity from ({MATCH_FIELD_RULES_SQL})
