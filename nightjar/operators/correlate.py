@@ -257,8 +257,7 @@ def running_threat_level(alerts: DataFrame) -> DataFrame:
     marked = (alerts.withColumn("_h", (F.col("severity") == "high").cast("int"))
                     .withColumn("_c", (F.col("severity") == "critical").cast("int")))
     order = ["ts", F.col("alert_id").asc_nulls_first()]
-    counted = running_sum(marked, [], "ts", order, "_h", "high")
-    counted = running_sum(counted, [], "ts", order, "_c", "critical")
+    counted = running_sum(marked, [], "ts", order, ["_h", "_c"], ["high", "critical"]).drop("_h", "_c")
     return counted.select("alert_id", "ts", "high", "critical",
                           threat_level(F.col("critical"), F.col("high")).alias("level"))
 

@@ -84,30 +84,37 @@ def trailing_count(df: DataFrame, keys: Sequence[str], ts: str, window_us: int,
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str | Column],
-                value: str | Column, out: str, slice_us: int = DAY_US) -> DataFrame:
+                value: str | Column | Sequence[str | Column], out: str | Sequence[str],
+                slice_us: int = DAY_US) -> DataFrame:
     """Running sum of ``value`` per key in the order (slice, ``order``...), current row included.
 
     ``order`` must start with the time column so that slice order agrees with it, and
     must end with a unique tie-break. Keys may be empty for one global order; the
-    per-slice totals then form a small table of one row per slice.
+    per-slice totals then form a small table of one row per slice. ``value`` and
+    ``out`` may be lists, to compute several running sums over one pass of the input.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    base = (df.withColumn("_v", value.cast("long"))
-              .withColumn(SLICE, F.floor(micros(ts) / F.lit(slice_us))))
-    totals = base.groupBy(*keys, SLICE).agg(F.sum("_v").alias("_slice_total"))
+    values = list(value) if isinstance(value, (list, tuple)) else [value]
+    outs = list(out) if isinstance(out, (list, tuple)) else [out]
+    if len(values) != len(outs):
+        raise ValueError("one output name per value")
+    vcols = [f"_v{i}" for i in range(len(values))]
+    base = df.withColumn(SLICE, F.floor(micros(ts) / F.lit(slice_us)))
+    for name, v in zip(vcols, values):
+        base = base.withColumn(name, (F.col(v) if isinstance(v, str) else v).cast("long"))
+    totals = base.groupBy(*keys, SLICE).agg(*[F.sum(v).alias(f"_t{v}") for v in vcols])
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(
-        "_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0))
-    ).drop("_slice_total")
+    offsets = totals.select(
+        *[F.col(k).alias("_o_" + k) for k in [*keys, SLICE]],
+        *[F.coalesce(F.sum(f"_t{v}").over(before), F.lit(0)).alias(f"_off{v}") for v in vcols])
     inner = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0)
-    offsets = offsets.select(*[F.col(k).alias("_o_" + k) for k in [*keys, SLICE]], "_offset")
     cond = [F.col(k).eqNullSafe(F.col("_o_" + k)) for k in [*keys, SLICE]]
     cond = reduce(lambda a, b: a & b, cond)
     joined = base.join(offsets, cond, "inner").drop(*["_o_" + k for k in [*keys, SLICE]])
-    return (joined.withColumn(out, F.col("_offset") + F.sum("_v").over(inner))
-                  .drop("_v", "_offset", SLICE))
+    for name, v in zip(outs, vcols):
+        joined = joined.withColumn(name, F.col(f"_off{v}") + F.sum(v).over(inner))
+    return joined.drop(*vcols, *[f"_off{v}" for v in vcols], SLICE)
 
 
 def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.functions.columns import ipv4_to_long, is_ipv6
 from nightjar.operators import correlate, rules
-from nightjar.operators.windows import running_sum
 
 
 def ingest_packets(spark: SparkSession, base: str) -> DataFrame:
@@ -188,7 +187,10 @@ def traffic_summary(spark: SparkSession, base: str) -> DataFrame:
         F.min("minute").alias("minute"))
     new = first.groupBy("minute").agg(F.count(F.lit(1)).alias("new_addresses"))
     joined = minutes.join(new, "minute", "left").fillna(0, ["new_addresses"])
-    counted = running_sum(joined, [], "minute", ["minute"], "new_addresses", "addresses_so_far")
+    # One row per minute with traffic: the table grows with the time span (about
+    # 525,000 rows a year), not with the packets, so one ordered pass over it is cheap.
+    so_far = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    counted = joined.withColumn("addresses_so_far", F.sum("new_addresses").over(so_far).cast("long"))
     return counted.select("minute", "packets", "bytes", "by_protocol", "addresses_so_far")
 
 
