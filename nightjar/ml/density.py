@@ -9,7 +9,9 @@ side ``eps / sqrt(d)``, so any two points in one cell are neighbours:
 * only points of sparser cells look at the cells within reach, by an equi-join on the
   neighbour cell key, and their exact distances decide.
 
-No group is collected into one task, and dense regions produce no pairs.
+No group is collected into one task, and dense regions produce no pairs. The table of
+points with their cell and cell count feeds every later step, so it is checkpointed
+once to the session's checkpoint folder instead of being recomputed from the input.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.ml.forest import scaler_stats, standardized
+from nightjar.session import work_dir
 
 
 def density_noise(df: DataFrame, features: Sequence[str], key: Sequence[str],
@@ -41,7 +44,8 @@ def density_noise(df: DataFrame, features: Sequence[str], key: Sequence[str],
     cells = z.select(*key, *zc, *[F.floor(F.col(c) / side).alias(f"c{i}") for i, c in enumerate(zc)])
     ccols = [f"c{i}" for i in range(d)]
     counts = cells.groupBy(*ccols).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = cells.join(counts, ccols)
+    work_dir(df.sparkSession)
+    tagged = cells.join(counts, ccols).checkpoint()
     dense = F.col("_n") >= min_samples
     sparse = tagged.filter(~dense)
     offsets = list(itertools.product(range(-reach, reach + 1), repeat=d))
