@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.functions.columns import json_number, json_text, micros, norm, short_hash
 from nightjar.operators import correlate, rules
+from nightjar.operators.windows import own_rows, sliced_window, with_time_slices
 
 MINUTE_US = 60_000_000
 AS_OF = "2024-03-31 00:00:00"
@@ -111,10 +112,17 @@ group by a.event_id, a."user", a.ts, a.source, a.received_at, a.host, a.event_ty
 
 
 def threshold_patterns(spark: SparkSession, base: str) -> DataFrame:
-    """Declared per-source thresholds: brute force, low-port scan, exfiltration, escalation."""
+    """Declared per-source thresholds: brute force, low-port scan, exfiltration, escalation.
+
+    One scan tags every event with the presets it meets; one window pass over
+    (source, preset, time slice) then counts each preset's trailing frame. Frames of
+    different widths are separate window functions over the same partitioning, so
+    adding a preset adds no shuffle.
+    """
     ev = _etype(tables.timed_events(spark, base, F.col("source_ip").isNotNull()))
     port = json_number("data", "$.dst_port")
     size = json_number("data", "$.size")
+    # (preset, condition, count reached, frame in seconds, severity)
     presets = [
         ("brute_force", F.col("etype") == "login_failed", 5, 300, "high"),
         ("port_scan", (F.col("etype") == "port_scan") & (port >= 1) & (port <= 1024), 100, 60,
@@ -123,13 +131,27 @@ def threshold_patterns(spark: SparkSession, base: str) -> DataFrame:
          3, 300, "critical"),
         ("escalation", F.col("etype") == "privilege_change", 1, 60, "critical"),
     ]
-    out = None
-    for name, cond, n, secs, sev in presets:
-        sub = ev.filter(F.coalesce(cond, F.lit(False))).withColumn("preset", F.lit(name))
-        hit = correlate.correlate_frequency(sub, ["source_ip"], n, secs * 1_000_000, name, sev)
-        hit = hit.select("event_id", "source_ip", "ts", "preset", "in_window", "severity")
-        out = hit if out is None else out.unionByName(hit)
-    return out
+    met = F.array_compact(F.array(*[
+        F.when(F.coalesce(cond, F.lit(False)),
+               F.struct(F.lit(name).alias("preset"), F.lit(n).alias("n"),
+                        F.lit(secs).alias("secs"), F.lit(sev).alias("severity")))
+        for name, cond, n, secs, sev in presets]))
+    tagged = (ev.select("event_id", "source_ip", "ts", met.alias("_met"))
+                .select("event_id", "source_ip", "ts", F.explode("_met").alias("_p"))
+                .select("event_id", "source_ip", "ts", "_p.*"))
+    widths = sorted({secs for _, _, _, secs, _ in presets})
+    sliced = with_time_slices(tagged, "ts", max(widths) * 1_000_000)
+    w = sliced_window(["source_ip", "preset"])
+    counted = sliced
+    for secs in widths:
+        counted = counted.withColumn(
+            f"_in{secs}", F.count(F.lit(1)).over(w.rangeBetween(-(secs * 1_000_000 - 1), 0)))
+    in_window = F.lit(None).cast("long")
+    for secs in widths:
+        in_window = F.when(F.col("secs") == secs, F.col(f"_in{secs}")).otherwise(in_window)
+    return (own_rows(counted.withColumn("in_window", in_window))
+            .filter(F.col("in_window") >= F.col("n"))
+            .select("event_id", "source_ip", "ts", "preset", "in_window", "severity"))
 
 
 THRESHOLD_PATTERNS_SQL = """
