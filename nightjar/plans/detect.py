@@ -167,22 +167,22 @@ def rollup_findings(spark: SparkSession, base: str) -> DataFrame:
     """Per event, the top severity of the three rule detectors and the number of findings.
 
     The detectors are evaluated side by side in one scan of the events: each row yields
-    its list of finding levels, reduced to (top rank, count) before the group-by, so
+    the top rank and the number of its findings before the group-by, so
     the shuffle carries one small row per event row with a finding and partial
     aggregation merges repeats of an event on the map side.
     """
     ev = tables.read(spark, base, "sec_events").filter(F.col("event_id").isNotNull())
     field = rules.field_rule_hit(FIELD_RULES)
     regex = rules.regex_rule_hit(REGEX_RULES)
-    sigma = rules.sigma_hits(SIGMA_RULES, event_fields())
-    levels = F.array_compact(F.concat(F.array(field["level"]),
-                                      F.transform(sigma, lambda m: m["level"]),
-                                      F.array(regex["severity"])))
-    per_row = (ev.select("event_id", levels.alias("_levels"))
-                 .filter(F.size("_levels") > 0)
-                 .select("event_id",
-                         F.array_max(F.transform("_levels", lambda lv: severity_rank(norm(lv)))).alias("_rank"),
-                         F.size("_levels").alias("_n")))
+    fields = event_fields()
+    # The rank of each finding a row has, null where the detector found nothing.
+    ranks = [F.when(field.isNotNull(), severity_rank(norm(field["level"]))),
+             F.when(regex.isNotNull(), severity_rank(norm(regex["severity"])))]
+    ranks += [F.when(rules.sigma_condition(fields, r), severity_rank(norm(F.lit(r.get("level", "medium")))))
+              for r in SIGMA_RULES]
+    found = sum(r.isNotNull().cast("int") for r in ranks)
+    per_row = (ev.select("event_id", F.greatest(*ranks).alias("_rank"), found.alias("_n"))
+                 .filter(F.col("_n") > 0))
     per = per_row.groupBy("event_id").agg(F.max("_rank").alias("_top"),
                                           F.sum("_n").cast("long").alias("findings"))
     severe = F.col("_top") >= 3
