@@ -116,17 +116,23 @@ def port_scan_sliding(packets: DataFrame, n: int = 10, window_us: int = MINUTE_U
 def port_scan_cumulative(packets: DataFrame, n: int = 10) -> DataFrame:
     """Packets after which their source has touched more than ``n`` distinct ports.
 
-    A (source, port) pair counts from its first packet in (ts, packet_id) order; the
-    distinct count is a running sum of first sightings, computed as a two-level prefix
-    sum so that a scanning source is spread over many tasks.
+    A (source, port) pair counts from its first packet in (ts, packet_id) order. First
+    packets come from a grouped ``min``, which aggregates partially on the map side,
+    so one busy (source, port) pair never sorts in a single task. Each first packet is
+    a +1 mark swept with the packets in (ts, packet_id) order, marks before packets,
+    by the two-level running sum, so a scanning source is spread over many tasks.
     """
-    first = Window.partitionBy("src_ip", "dst_port").orderBy("ts", "packet_id")
-    flagged = packets.withColumn(
-        "_first", F.when(F.col("dst_port").isNotNull() & (F.row_number().over(first) == 1), 1)
-        .otherwise(0))
-    counted = running_sum(flagged, ["src_ip"], "ts", ["ts", "packet_id"], "_first",
+    firsts = (packets.filter(F.col("dst_port").isNotNull())
+                     .groupBy("src_ip", "dst_port")
+                     .agg(F.min(F.struct("ts", "packet_id")).alias("_f"))
+                     .select("src_ip", F.col("_f.ts").alias("ts"), F.col("_f.packet_id").alias("packet_id"),
+                             F.lit(0).alias("_rank"), F.lit(1).alias("_first")))
+    probes = packets.withColumn("_rank", F.lit(1)).withColumn("_first", F.lit(0))
+    swept = probes.unionByName(firsts, allowMissingColumns=True)
+    counted = running_sum(swept, ["src_ip"], "ts", ["ts", "packet_id", "_rank"], "_first",
                           "ports_so_far")
-    return counted.filter(F.col("ports_so_far") > n).drop("_first")
+    return (counted.filter((F.col("_rank") == 1) & (F.col("ports_so_far") > n))
+                   .drop("_first", "_rank"))
 
 
 def per_second(df: DataFrame, value: str | Column | None = None, out: str = "value") -> DataFrame:
