@@ -49,13 +49,18 @@ def field_rule_condition(data_variant: Column, rule: Mapping[str, Any],
     return cond
 
 
-def field_rule_hit(rules: Sequence[Mapping[str, Any]], data: str = "data") -> Column:
-    """``struct(rule_name, level)`` of the first field rule the JSON ``data`` matches, else null."""
-    v = F.try_parse_json(F.col(data))
-    name = first_label([(r["name"], field_rule_condition(v, r["match"])) for r in rules])
-    levels = {r["name"]: r.get("level") or "medium" for r in rules}
-    level_map = F.create_map(*[x for k, lv in levels.items() for x in (F.lit(k), F.lit(lv))])
-    return F.when(name.isNotNull(), F.struct(name.alias("rule_name"), level_map[name].alias("level")))
+def field_rule_hit(rules: Sequence[Mapping[str, Any]], doc: Column) -> Column:
+    """``struct(rule_name, level)`` of the first field rule the parsed document matches, else null.
+
+    ``doc`` is the JSON already parsed to a variant column (``try_parse_json``), so the
+    text is parsed once per row however many fields the rules read.
+    """
+    hit = F.lit(None).cast("struct<rule_name:string,level:string>")
+    for r in reversed(rules):
+        hit = F.when(field_rule_condition(doc, r["match"]),
+                     F.struct(F.lit(r["name"]).alias("rule_name"),
+                              F.lit(r.get("level") or "medium").alias("level"))).otherwise(hit)
+    return hit
 
 
 def match_field_rules(events: DataFrame, rules: Sequence[Mapping[str, Any]],
@@ -65,10 +70,13 @@ def match_field_rules(events: DataFrame, rules: Sequence[Mapping[str, Any]],
     ``rules`` are mappings with ``name``, ``match`` (the field rule) and an optional
     ``level`` (medium when absent). Unparsable data matches nothing.
     """
-    hit = events.withColumn("_hit", field_rule_hit(rules, data))
-    return (hit.filter(F.col("_hit").isNotNull())
-               .withColumn("rule_name", F.col("_hit.rule_name"))
-               .withColumn("level", F.col("_hit.level")).drop("_hit"))
+    parsed = events.withColumn("_doc", F.try_parse_json(F.col(data)))
+    # A zero-or-one element array, exploded: the rule pack is evaluated once per row,
+    # where a filter on the computed column would be pushed down and evaluate it again.
+    found = F.array_compact(F.array(field_rule_hit(rules, F.col("_doc"))))
+    hit = parsed.select("*", F.explode(found).alias("_hit"))
+    return (hit.withColumn("rule_name", F.col("_hit.rule_name"))
+               .withColumn("level", F.col("_hit.level")).drop("_hit", "_doc"))
 
 
 def _selection_value(df_fields: Mapping[str, Column], key: str) -> tuple[Column, str | None]:
@@ -161,9 +169,11 @@ def match_signatures(df: DataFrame, text: Column,
 def regex_rule_hit(rules: Sequence[tuple[str, str, str]], data: str = "data") -> Column:
     """``struct(rule_name, severity)`` of the first rule regex found in ``data``, else null."""
     text = F.col(data)
-    name = first_label([(n, F.coalesce(text.rlike(rx), F.lit(False))) for n, rx, _ in rules])
-    sev = F.create_map(*[x for n, _, sv in rules for x in (F.lit(n), F.lit(sv))])
-    return F.when(name.isNotNull(), F.struct(name.alias("rule_name"), sev[name].alias("severity")))
+    hit = F.lit(None).cast("struct<rule_name:string,severity:string>")
+    for n, rx, sv in reversed(rules):
+        hit = F.when(F.coalesce(text.rlike(rx), F.lit(False)),
+                     F.struct(F.lit(n).alias("rule_name"), F.lit(sv).alias("severity"))).otherwise(hit)
+    return hit
 
 
 def first_regex_rule(events: DataFrame, rules: Sequence[tuple[str, str, str]],

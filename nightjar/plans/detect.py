@@ -171,18 +171,25 @@ def rollup_findings(spark: SparkSession, base: str) -> DataFrame:
     the shuffle carries one small row per event row with a finding and partial
     aggregation merges repeats of an event on the map side.
     """
-    ev = tables.read(spark, base, "sec_events").filter(F.col("event_id").isNotNull())
-    field = rules.field_rule_hit(FIELD_RULES)
-    regex = rules.regex_rule_hit(REGEX_RULES)
+    ev = (tables.read(spark, base, "sec_events").filter(F.col("event_id").isNotNull())
+            .withColumn("_doc", F.try_parse_json("data")))
     fields = event_fields()
+    # Each detector once per row, as its own column.
+    hits = ev.select(
+        "event_id",
+        rules.field_rule_hit(FIELD_RULES, F.col("_doc")).alias("_f"),
+        rules.regex_rule_hit(REGEX_RULES).alias("_x"),
+        *[F.when(rules.sigma_condition(fields, r), F.lit(r.get("level", "medium"))).alias(f"_s{i}")
+          for i, r in enumerate(SIGMA_RULES)])
     # The rank of each finding a row has, null where the detector found nothing.
-    ranks = [F.when(field.isNotNull(), severity_rank(norm(field["level"]))),
-             F.when(regex.isNotNull(), severity_rank(norm(regex["severity"])))]
-    ranks += [F.when(rules.sigma_condition(fields, r), severity_rank(norm(F.lit(r.get("level", "medium")))))
-              for r in SIGMA_RULES]
-    found = sum(r.isNotNull().cast("int") for r in ranks)
-    per_row = (ev.select("event_id", F.greatest(*ranks).alias("_rank"), found.alias("_n"))
-                 .filter(F.col("_n") > 0))
+    levels = [F.col("_f.level"), F.col("_x.severity")] + [F.col(f"_s{i}") for i in range(len(SIGMA_RULES))]
+    ranks = [F.when(lv.isNotNull(), severity_rank(norm(lv))) for lv in levels]
+    found = sum(lv.isNotNull().cast("int") for lv in levels)
+    # Exploding a zero-or-one element array keeps rows with findings; the detectors
+    # above are already evaluated, so this step only reads their columns.
+    summary = F.when(found > 0, F.struct(F.greatest(*ranks).alias("_rank"), found.alias("_n")))
+    per_row = (hits.select("event_id", F.explode(F.array_compact(F.array(summary))).alias("_r"))
+                   .select("event_id", "_r._rank", "_r._n"))
     per = per_row.groupBy("event_id").agg(F.max("_rank").alias("_top"),
                                           F.sum("_n").cast("long").alias("findings"))
     severe = F.col("_top") >= 3
