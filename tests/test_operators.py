@@ -288,3 +288,25 @@ def test_row_buckets_equal_plain_row_frames(spark):
     got = tagged.withColumn("s", F.sum("v").over(w)).filter(F.col(windows.OWN))
     plain = df.withColumn("s", F.sum("v").over(Window.partitionBy("host").orderBy("ts", "id").rowsBetween(-4, 0)))
     assert sorted((r.id, r.s) for r in got.collect()) == sorted((r.id, r.s) for r in plain.collect())
+
+
+def test_sketch_quantile_is_close_to_exact(spark):
+    rnd = random.Random(21)
+    values = [rnd.gauss(0, 1) for _ in range(20000)] + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
+    got = forest.quantile(df, "x", 0.9)
+    known = sorted(v for v in values if v is not None)
+    rank = sum(1 for v in known if v <= got) / len(known)
+    assert abs(rank - 0.9) <= 0.005
+
+
+def test_candidate_trees_give_each_tree_its_share(spark):
+    df = spark.range(40000)
+    for p in (0.004, 0.05):
+        trees = df.select(F.explode(forest.candidate_trees(["id"], 100, p, 42)).alias("t"))
+        per_tree = {r.t: r["count"] for r in trees.groupBy("t").count().collect()}
+        assert set(per_tree) == set(range(100))
+        expected = 40000 * p
+        assert all(abs(n - expected) <= 6 * expected ** 0.5 + 2 for n in per_tree.values())
+    sizes = df.select(F.size(forest.candidate_trees(["id"], 100, 1.0, 42)).alias("k")).distinct().collect()
+    assert [r.k for r in sizes] == [100]
