@@ -17,6 +17,8 @@ from nightjar.llm.text import NOT_SPACE, documents, let, words
 BUCKETS = 1 << 14
 #: Lowest mean log ratio of a kept document. Clean text of any language scores around 0.
 MIN_SCORE = -0.1
+#: Trusted documents to learn from, at most. Raw shares are counted on all documents.
+TRUSTED = 20_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -73,13 +75,16 @@ def surface(docs: DataFrame, text: str = "text") -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text") -> DataFrame:
     """One row with an array: for each bucket the log of its trusted over its raw share.
 
-    ``trusted`` lists the doc_id of trusted documents; repeats and nulls do no harm. Both
-    counts cover all their documents and are smoothed by one. Without any trusted text
-    all ratios are 0, so that no document is judged by it.
+    ``trusted`` lists the doc_id of trusted documents; repeats and nulls do no harm. Of more
+    than TRUSTED, those with the lowest hashes count. The raw counts cover all documents; all
+    are smoothed by one. Without any trusted text all ratios are 0, so that no document is
+    judged by it.
     """
-    ids = trusted.select("doc_id").distinct().withColumn("__trusted", F.lit(1))
+    ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
+           .withColumn("__trusted", F.lit(1)))
     counted = (
-        docs.join(ids, "doc_id", "left")
+        docs.join(F.broadcast(ids), "doc_id", "left")
         .select("__trusted", F.explode(ngram_buckets(words(F.col(text)))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("__trusted").alias("good")))
     table = F.map_from_entries(F.collect_list(F.struct("bucket", F.struct("raw", "good"))))
