@@ -6,10 +6,21 @@ A written table cuts the lineage of iterative work and outlives lost executors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightjar.session import run_dir
 
 
+#: A table of a few numbers per row is sent to every task up to this many rows.
+BROADCAST_ROWS = 2_000_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it has few enough rows; else joins shuffle it."""
+    few = table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(table) if few else table
+
+
 class Scratch:
     """The tables of one run, in a new folder of their own."""
 

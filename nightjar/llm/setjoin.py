@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.llm.components import components
-from nightjar.llm.scratch import Scratch
+from nightjar.llm.scratch import Scratch, sent_if_small
 from nightjar.llm.text import documents, portions, short_batches
 
 #: A member in more lists than this counts as frequent; at most FREQUENT_MOST are known by name.
@@ -182,11 +182,11 @@ class SetJoin:
         """The pairs ``a, b`` of nodes whose sets link, by exact comparison.
 
         ``named`` gives one document per node. A filter of fixed size tells tasks which
-        documents to read; those it lets through by chance are dropped by the join.
+        documents to read; those it lets through by chance meet no pair.
         """
         size, percent = self.size, self.percent
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        needed = self.scratch.keep(named.join(ends, "node"))
+        needed = named.join(ends, "node")
         slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1  # bitmaps count from 1
         parts = (needed.select(slot.alias("slot"))
                  .groupBy(F.bitmap_bucket_number("slot").alias("part"))
@@ -201,17 +201,13 @@ class SetJoin:
             for batch in batches:
                 at = batch["slot"].to_numpy(np.int64) - 1
                 batch = batch[bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
-                for i, texts in enumerate(portions(batch["text"])):
-                    ids = batch["doc_id"].iloc[:len(texts)]
-                    batch = batch.iloc[len(texts):]
+                for texts in portions(batch["text"]):
                     sets = shingle_sets(texts, size)
-                    yield pd.DataFrame({"doc_id": ids, "node": [identity(s) for s in sets],
+                    yield pd.DataFrame({"node": [identity(s) for s in sets],
                                         "members": [s.tobytes() for s in sets]})
 
-        sets = self.scratch.keep(
-            self.docs.where("doc_id is not null").withColumn("slot", slot)
-            .mapInPandas(rows, "doc_id long, node long, members binary")
-            .join(needed, ["doc_id", "node"]).drop("doc_id"))
+        sets = (self.docs.where("doc_id is not null").withColumn("slot", slot)
+                .mapInPandas(rows, "node long, members binary"))
 
         @F.pandas_udf("boolean")
         def link(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -222,12 +218,14 @@ class SetJoin:
                 found.append(100 * both >= percent * (len(x) + len(y) - both))
             return pd.Series(found)
 
-        left = sets.select(F.col("node").alias("a"), F.col("members").alias("x"))
-        right = sets.select(F.col("node").alias("b"), F.col("members").alias("y"))
-        linked = self.scratch.keep(pairs.join(left, "a").join(right, "b")
-                                   .where(link("x", "y")).select("a", "b").distinct())
-        self.scratch.drop(sets)
-        return linked
+        # The pairs are sent to the sets, so only the sets of pairs travel, and those once.
+        heads = sent_if_small(self.scratch.keep(pairs.select("a").distinct()))
+        left = sets.join(heads, F.col("node") == F.col("a")).select(
+            "a", F.col("members").alias("x"))
+        right = sets.join(sent_if_small(pairs), F.col("node") == F.col("b")).select(
+            "a", "b", F.col("members").alias("y"))
+        return self.scratch.keep(
+            right.join(left, "a").where(link("x", "y")).select("a", "b").distinct())
 
     def run(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` for every row."""
@@ -243,12 +241,15 @@ class SetJoin:
         boundary = choose_boundary(mean_list, percent)
         index = self.scratch.keep(self.index(boundary, np.sort(common.view(np.uint64))))
 
-        first = (index.groupBy("key").agg(F.min(F.struct("node", "n")).alias("first"),
-                                          F.max("node").alias("last"))
-                 .where("first.node != last"))
-        lists = self.scratch.keep(
-            index.join(first, "key").select("key", "node", "n", "first").distinct())
+        # Nearly all keys have one set only. They leave before anything else is computed.
+        shared_keys = self.scratch.keep(index.groupBy("key").agg(F.count("*").alias("c"))
+                                        .where("c > 1").select("key"))
+        lists = self.scratch.keep(index.join(sent_if_small(shared_keys), "key").distinct())
         self.scratch.drop(index)
+        first = (lists.groupBy("key").agg(F.min(F.struct("node", "n")).alias("first"),
+                                          F.max("node").alias("last"))
+                 .where("first.node != last").drop("last"))
+        lists = self.scratch.keep(lists.join(first, "key"))
 
         def similar_size(n: str, m: str) -> F.Column:
             return 100 * F.least(n, m) >= percent * F.greatest(n, m)
