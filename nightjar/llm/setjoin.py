@@ -12,8 +12,10 @@ set gets keys such that linked sets share one:
 The size where the second way becomes cheaper is computed from the lists' mean length.
 
 Links are found without pairing everybody within a group of copies. Equal sets are one node.
-First each node of a list is compared with the list's first node only; then just the pairs of
-a list that are still in different components are compared. Every comparison is exact.
+First each node of a list is paired with the list's first node only; then just the nodes of a
+list that are still in different components are paired. Parity sketches rule out most pairs
+that differ too much, without ever ruling out a link, and the sets of the others are compared
+in full.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.llm.components import components
@@ -40,6 +42,10 @@ SLOTS = 1 << 26
 #: No set above this size enumerates subsets, whatever the lists cost.
 SMALL_MOST = 20
 
+#: Bits of a set's parity sketch, in 64-bit words.
+SKETCH_WORDS = 8
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 FOLD = np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))
 
@@ -98,6 +104,16 @@ def identity(members: np.ndarray) -> int:
                           "little", signed=True)
 
 
+def sketch(members: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of members fall on it.
+
+    Two sketches differ in no more bits than their sets differ in members.
+    """
+    odd = np.bincount((members & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64),
+                      minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def least_shared(size: int, percent: int) -> int:
     """Members that a set of this size shares at least with any linked set."""
     return -(-size * percent // 100)
@@ -147,7 +163,7 @@ class SetJoin:
         short_batches(self.spark)
 
     def members(self) -> DataFrame:
-        """``doc_id, n_shingles, node`` per document; equal sets are the same node."""
+        """``doc_id, n_shingles, node`` and sketch per document; equal sets are the same node."""
         size = self.size
 
         def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,9 +171,11 @@ class SetJoin:
                 sets = [s for own in portions(batch["text"]) for s in shingle_sets(own, size)]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                    "node": pd.array([identity(s) if len(s) else None for s in sets], "Int64")})
+                    "node": pd.array([identity(s) if len(s) else None for s in sets], "Int64"),
+                } | dict(zip(SKETCH, np.array([sketch(s) for s in sets]).T, strict=True)))
 
-        return self.docs.mapInPandas(rows, "doc_id long, n_shingles long, node long")
+        words = ", ".join(f"{s} long" for s in SKETCH)
+        return self.docs.mapInPandas(rows, f"doc_id long, n_shingles long, node long, {words}")
 
     def index(self, boundary: int, frequent: np.ndarray) -> DataFrame:
         """``key, node, n``: the keys of every set."""
@@ -232,7 +250,8 @@ class SetJoin:
         percent, none = self.percent, np.empty(0, np.uint64)
         members = self.scratch.keep(self.members())
         named = self.scratch.keep(members.where("node is not null and doc_id is not null")
-                                  .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+                                  .groupBy("node").agg(F.min("doc_id").alias("doc_id"),
+                                                       *[F.first(s).alias(s) for s in SKETCH]))
         counts = self.scratch.keep(self.index(0, none).groupBy("key").agg(F.count("*").alias("c"))
                                    .where("c > 1"))
         common = (counts.where(F.col("c") > FREQUENT_FROM).orderBy(F.desc("c"), "key")
@@ -246,32 +265,35 @@ class SetJoin:
                                         .where("c > 1").select("key"))
         lists = self.scratch.keep(index.join(sent_if_small(shared_keys), "key").distinct())
         self.scratch.drop(index)
-        first = (lists.groupBy("key").agg(F.min(F.struct("node", "n")).alias("first"),
-                                          F.max("node").alias("last"))
-                 .where("first.node != last").drop("last"))
-        lists = self.scratch.keep(lists.join(first, "key"))
-
-        def similar_size(n: str, m: str) -> F.Column:
-            return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-        starred = (lists.where(F.col("node") != F.col("first.node"))
-                   .where(similar_size("n", "first.n"))
-                   .select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct())
-        links = self.compared(self.scratch.keep(starred), named)
+        split = (lists.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+                 .where("first != last").select("key", "first"))
+        marks = named.select("node", F.struct(*SKETCH).alias("sketch"))
+        lists = self.scratch.keep(lists.join(split, "key").join(marks, "node"))
+
+        def may_link(x: DataFrame, y: Column) -> Column:
+            """False only for nodes whose sizes or sketches differ too much for a link."""
+            size = x["n"] + y["n"]
+            apart = sum(F.bit_count(x["sketch"][s].bitwiseXOR(y["sketch"][s])) for s in SKETCH)
+            return ((100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
+                    & (apart * (100 + percent) <= size * (100 - percent)))
+
+        def pairs(x: DataFrame, y: DataFrame, which: Column) -> DataFrame:
+            y = y.select(F.struct("*").alias("y"))
+            return self.scratch.keep(
+                x.join(y, (F.col("key") == F.col("y.key")) & which & may_link(x, y["y"]))
+                .select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+        heads, rest = lists.where("node = first"), lists.where("node != first")
+        links = self.compared(pairs(heads, rest, F.lit(True)), named)
 
         placed = (lists.join(components(links, self.scratch), "node", "left")
-                  .select("key", "node", "n", F.col("first.node").alias("first"),
-                          F.coalesce("component", "node").alias("own")))
-        split = (placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-                 .where("low != high").select("key"))
-        placed = self.scratch.keep(placed.join(split, "key"))
-        others = placed.select("key", F.col("own").alias("other")).distinct()
-        far = placed.select("key", F.col("own").alias("other"), F.col("node").alias("b"),
-                            F.col("n").alias("m"))
-        apart = (placed.join(others, "key").where("own < other").join(far, ["key", "other"])
-                 .where(similar_size("n", "m")).where("first not in (node, b)")
-                 .select(F.col("node").alias("a"), "b").distinct())
-        links = self.scratch.keep(links.union(self.compared(self.scratch.keep(apart), named)))
+                  .withColumn("own", F.coalesce("component", "node")))
+        torn = (placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+                .where("low != high").select("key"))
+        left = self.scratch.keep(placed.join(torn, "key").where("node != first")
+                                 .select("key", "node", "n", "sketch", "own"))
+        apart = pairs(left, left, F.expr("node < y.node and own != y.own"))
+        links = self.scratch.keep(links.union(self.compared(apart, named)))
 
         grouped = named.join(components(links, self.scratch), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))

@@ -100,3 +100,13 @@ def test_repeated_and_missing_ids_and_empty_table(spark):
     rows = sorted((r.doc_id or 0, r.component_id) for r in similar_groups(docs).collect())
     assert rows == [(0, None), (3, 3), (5, 3), (5, 3), (9, 9)]
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_sketches_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(2)
+    for n in (1, 30, 900):
+        x = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+        y = np.unique(np.r_[x[n // 9:], rng.integers(0, 2**63, n // 7).astype(np.uint64)])
+        bits = sum(int(w).bit_count() for w in
+                   (setjoin.sketch(x) ^ setjoin.sketch(y)).view(np.uint64))
+        assert bits <= len(np.setxor1d(x, y))
