@@ -12,8 +12,9 @@ set gets keys such that linked sets share one:
 The size where the second way becomes cheaper is computed from the lists' mean length.
 
 Links are found without pairing everybody within a group of copies. Equal sets are one node.
-First each node of a list is paired with the list's first node only; then just the nodes of a
-list that are still in different components are paired. Parity sketches rule out most pairs
+First the nodes of a list are paired with a single one of them, and in further rounds with
+another, while many are still apart; then all nodes of a list that are still in different
+components are paired. Parity sketches rule out most pairs
 that differ too much, without ever ruling out a link, and the sets of the others are compared
 in full.
 """
@@ -37,11 +38,13 @@ from nightjar.llm.text import documents, portions, short_batches
 #: A member in more lists than this counts as frequent; at most FREQUENT_MOST are known by name.
 FREQUENT_FROM = 16
 FREQUENT_MOST = 100_000
-#: Slots of the filter that tells tasks which documents take part in comparisons (8 MB).
-SLOTS = 1 << 26
 #: No set above this size enumerates subsets, whatever the lists cost.
 SMALL_MOST = 20
 
+#: Most rounds that pair the nodes of a list with one of them. The rounds end once no more than
+#: FEW_PAIRS pairs per row of the lists are left, which are then all tried.
+STARS = 5
+FEW_PAIRS = 10
 #: Bits of a set's parity sketch, in 64-bit words.
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -199,32 +202,20 @@ class SetJoin:
     def compared(self, pairs: DataFrame, named: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of nodes whose sets link, by exact comparison.
 
-        ``named`` gives one document per node. A filter of fixed size tells tasks which
-        documents to read; those it lets through by chance meet no pair.
+        ``named`` gives one document per node; only those of the pairs are read again.
         """
         size, percent = self.size, self.percent
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        needed = named.join(ends, "node")
-        slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1  # bitmaps count from 1
-        parts = (needed.select(slot.alias("slot"))
-                 .groupBy(F.bitmap_bucket_number("slot").alias("part"))
-                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-        shared = self.spark.sparkContext.broadcast(
-            {r["part"]: np.frombuffer(bytes(r["bits"]), np.uint8) for r in parts.collect()})
+        needed = self.scratch.keep(named.join(ends, "node").select("doc_id").distinct())
 
         def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            bits = np.zeros(SLOTS // 8, np.uint8)
-            for part, own in shared.value.items():
-                bits[(part - 1) * len(own):part * len(own)] = own
             for batch in batches:
-                at = batch["slot"].to_numpy(np.int64) - 1
-                batch = batch[bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
                 for texts in portions(batch["text"]):
                     sets = shingle_sets(texts, size)
                     yield pd.DataFrame({"node": [identity(s) for s in sets],
                                         "members": [s.tobytes() for s in sets]})
 
-        sets = (self.docs.where("doc_id is not null").withColumn("slot", slot)
+        sets = (self.docs.join(sent_if_small(needed), "doc_id").select("text")
                 .mapInPandas(rows, "node long, members binary"))
 
         @F.pandas_udf("boolean")
@@ -265,8 +256,8 @@ class SetJoin:
                                         .where("c > 1").select("key"))
         lists = self.scratch.keep(index.join(sent_if_small(shared_keys), "key").distinct())
         self.scratch.drop(index)
-        split = (lists.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-                 .where("first != last").select("key", "first"))
+        split = (lists.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                 .where("low != high").select("key"))
         marks = named.select("node", F.struct(*SKETCH).alias("sketch"))
         lists = self.scratch.keep(lists.join(split, "key").join(marks, "node"))
 
@@ -283,17 +274,27 @@ class SetJoin:
                 x.join(y, (F.col("key") == F.col("y.key")) & which & may_link(x, y["y"]))
                 .select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct())
 
-        heads, rest = lists.where("node = first"), lists.where("node != first")
-        links = self.compared(pairs(heads, rest, F.lit(True)), named)
-
-        placed = (lists.join(components(links, self.scratch), "node", "left")
-                  .withColumn("own", F.coalesce("component", "node")))
-        torn = (placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-                .where("low != high").select("key"))
-        left = self.scratch.keep(placed.join(torn, "key").where("node != first")
-                                 .select("key", "node", "n", "sketch", "own"))
-        apart = pairs(left, left, F.expr("node < y.node and own != y.own"))
-        links = self.scratch.keep(links.union(self.compared(apart, named)))
+        links, torn = None, lists.withColumn("own", F.col("node"))
+        for turn in range(STARS):
+            head = torn.groupBy("key").agg(
+                F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node"))["node"].alias("head"))
+            starred = torn.join(head, "key")
+            found = self.compared(pairs(starred.where("node = head"), starred.where("node != head"),
+                                        F.expr("own != y.own")), named)
+            links = found if links is None else self.scratch.keep(links.union(found))
+            placed = lists.join(components(links, self.scratch), "node", "left").withColumn(
+                "own", F.coalesce("component", "node")).drop("component")
+            apart = placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+            torn = self.scratch.keep(
+                placed.join(apart.where("low != high").select("key"), "key"))
+            parts = torn.groupBy("key", "own").agg(F.count("*").alias("c")).groupBy("key").agg(
+                F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("within"))
+            left, rows = parts.agg(F.sum(F.col("c") * F.col("c") - F.col("within")) / 2,
+                                   F.sum("c")).first()
+            if (left or 0) <= FEW_PAIRS * (rows or 0):
+                break
+        links = self.scratch.keep(links.union(self.compared(
+            pairs(torn, torn, F.expr("node < y.node and own != y.own")), named)))
 
         grouped = named.join(components(links, self.scratch), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
