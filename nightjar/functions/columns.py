@@ -121,8 +121,12 @@ IPV6_PATTERN = (
 
 
 def is_ipv6(c: str | Column) -> Column:
-    """Plain IPv6 text (full or with one ``::``); at most eight groups."""
+    """IPv6 text, full or with one ``::``; the last two groups may be a dotted IPv4 address."""
     c = F.trim(col(c))
+    tail = F.substring_index(c, ":", -1)
+    head = F.substring(c, F.lit(1), F.length(c) - F.length(tail))
+    c = F.when(c.contains(":") & ipv4_to_long(tail).isNotNull(),
+               F.concat(head, F.lit("0:0"))).otherwise(c)
     groups = F.size(F.filter(F.split(c, ":"), lambda g: g != ""))
     return c.rlike(IPV6_PATTERN) & (groups <= 8) & ~c.contains(":::") & (
         (F.size(F.split(c, "::")) <= 2))

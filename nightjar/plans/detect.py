@@ -334,9 +334,7 @@ def plan_responses(spark: SparkSession, base: str) -> DataFrame:
     from nightjar.plans import events
 
     alerts = events.alerts_from_events(tables.events(spark, base))
-    brute = events.brute_force_frequency(spark, base)
-    ev = tables.timed_events(spark, base).select("event_id", "ts", "source_ip")
-    sources = brute.join(ev, ["event_id", "ts"]).select("source_ip").distinct()
+    sources = events.brute_force_alerts(spark, base).select("source_ip").distinct()
     return plan_actions(alerts, sources)
 
 

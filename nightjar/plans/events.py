@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import tables
 from nightjar.functions.columns import json_number, json_text, micros, norm, short_hash
-from nightjar.operators import correlate, rules
+from nightjar.operators import cases, correlate, rules
 from nightjar.operators.windows import own_rows, sliced_window, with_time_slices
 
 MINUTE_US = 60_000_000
@@ -20,13 +22,18 @@ def _etype(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- correlation
 
+def brute_force_alerts(spark: SparkSession, base: str, n: int = 5,
+                       window_us: int = 30 * MINUTE_US) -> DataFrame:
+    """The failed logins of :func:`brute_force_frequency` with all event columns."""
+    ev = tables.timed_events(spark, base, norm("event_type") == "login_failed")
+    return correlate.correlate_frequency(ev, ["source_ip", "target_user"], n, window_us,
+                                         "brute_force", "high")
+
+
 def brute_force_frequency(spark: SparkSession, base: str, n: int = 5,
                           window_us: int = 30 * MINUTE_US) -> DataFrame:
     """Failed logins whose (source_ip, target_user) reach ``n`` failures in the window."""
-    ev = tables.timed_events(spark, base, norm("event_type") == "login_failed")
-    alerts = correlate.correlate_frequency(ev, ["source_ip", "target_user"], n, window_us,
-                                           "brute_force", "high")
-    return alerts.select("event_id", "ts", "group_key", "in_window", "rule_name", "severity")
+    return brute_force_alerts(spark, base, n, window_us).select("event_id", "ts", "group_key", "in_window", "rule_name", "severity")
 
 
 BRUTE_FORCE_FREQUENCY_SQL = """
@@ -425,7 +432,7 @@ from e where sev in ('high', 'critical')
 def failed_login_scores(ev: DataFrame) -> DataFrame:
     attempts = F.coalesce(json_text("data", "$.attempts").try_cast("int"), F.lit(1))
     score = F.when(norm("event_type") == "login_failed",
-                   F.least(F.lit(100), attempts * 20)).otherwise(0).cast("int")
+                   F.least(F.lit(100), attempts.cast("long") * 20)).otherwise(0).try_cast("int")
     return ev.withColumn("score", score).withColumn(
         "watch", (F.col("score") >= 80) & F.col("source_ip").isNotNull())
 
@@ -602,3 +609,59 @@ from e window w as (partition by host order by ts, event_id nulls first, receive
   source_ip nulls first, destination_ip nulls first, message nulls first, data nulls first
   rows between 99 preceding and current row)
 """
+
+
+# ---------------------------------------------------------------- alert cases
+
+def current_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Every alert with its status and owner after the analysts' updates."""
+    alerts = alerts_from_events(
+        tables.events(spark, base, norm("severity").isin("high", "critical")))
+    updates = tables.read(spark, base, "alert_updates").distinct()
+    return cases.apply_alert_updates(alerts, updates)
+
+
+def query_alerts(spark: SparkSession, base: str, severity: str | None = "high",
+                 status: str | None = "investigating", source: str | None = None,
+                 assigned_to: str | None = None) -> DataFrame:
+    """Alerts that equal every given filter, newest first."""
+    found = current_alerts(spark, base)
+    for column, value in (("severity", severity), ("status", status), ("source", source),
+                          ("assigned_to", assigned_to)):
+        if value is not None:
+            found = found.where(F.col(column) == value)
+    return found.select("alert_id", "ts", "severity", "source", "status", "assigned_to").orderBy(
+        F.desc_nulls_last("ts"))
+
+
+def alert_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts in total and by severity, status and source; known levels appear even if empty."""
+    levels = {"severity": ("low", "medium", "high", "critical"),
+              "status": ("new", "investigating", "resolved", "false_positive")}
+    pairs = [F.struct(F.lit("total").alias("statistic"), F.lit(None).cast("string").alias("value")),
+             *[F.struct(F.lit(c).alias("statistic"), F.col(c).alias("value"))
+               for c in ("severity", "status", "source")]]
+    always = [F.struct(F.lit(s).alias("statistic"), F.lit(v).cast("string").alias("value"))
+              for s, own in {"total": (None,), **levels}.items() for v in own]
+    counted = current_alerts(spark, base).select(F.explode(F.array(*pairs)).alias("p"),
+                                                 F.lit(1).alias("n"))
+    empty = spark.range(1).select(F.explode(F.array(*always)).alias("p"), F.lit(0).alias("n"))
+    return counted.union(empty).groupBy("p").agg(F.sum("n").alias("alerts")).select(
+        "p.statistic", "p.value", "alerts")
+
+
+LOOKUP_IDS = ("evt-00-000000005", "evt-00-00000001b", "evt-00-000000053", "evt-00-000000100",
+              "evt-00-unknown")
+
+
+def lookup_by_id(spark: SparkSession, base: str, ids: Sequence[str] = LOOKUP_IDS) -> DataFrame:
+    """Events with the given ids, and the status of those that became alerts."""
+    found = tables.events(spark, base, F.col("event_id").isin(*ids))
+    updates = tables.read(spark, base, "alert_updates").where(F.col("alert_id").isin(*ids))
+    cased = cases.apply_alert_updates(
+        found.withColumn("alert_id", F.col("event_id")).withColumn("status", F.lit("new")),
+        updates.distinct())
+    return cased.select(
+        "event_id", "ts", "host", "source", "event_type", "severity", "user", "source_ip",
+        "message", "data",
+        F.when(norm("severity").isin("high", "critical"), F.col("status")).alias("alert_status"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.functions.columns import ipv4_to_long, is_ipv6
 from nightjar.operators import correlate, rules
+from nightjar.sources.sinks import stored
 
 
 def ingest_packets(spark: SparkSession, base: str) -> DataFrame:
@@ -359,11 +360,9 @@ def traffic_risk(spark: SparkSession, base: str, watchlist_path: str | None = No
     new = scores.filter("watch").select(F.col("source_ip").alias("remote_ip")).distinct()
     watch = new
     if watchlist_path:
-        try:
-            current = spark.read.parquet(watchlist_path)
+        current = stored(spark, watchlist_path)
+        if current is not None:
             watch = current.select("remote_ip").unionByName(new).distinct()
-        except Exception:
-            pass
         watch = watch.checkpoint()
         watch.write.mode("overwrite").parquet(watchlist_path)
     watch = watch.withColumn("_watched", F.lit(True))

@@ -12,7 +12,6 @@ from nightjar.functions.columns import first_label
 WELL_KNOWN_PORTS = {21: "ftp", 22: "ssh", 23: "telnet", 25: "smtp", 53: "dns", 80: "http",
                     110: "pop3", 139: "netbios", 443: "https", 445: "smb", 3306: "mysql",
                     3389: "rdp", 5432: "postgresql", 8080: "http"}
-VERSION_PARTS = 8
 
 
 def identified_service(banner: Column, port: Column) -> Column:
@@ -73,14 +72,15 @@ from s join vuln_db v on lower(trim(v.service)) = s.identified and contains(s.ba
 
 
 def version_key(text: Column) -> Column:
-    """Dot-separated integer parts padded with zeros, so arrays compare like versions."""
-    parts = F.split(F.trim(text), r"\.")
-    return F.transform(F.sequence(F.lit(1), F.lit(VERSION_PARTS)),
-                       lambda i: F.coalesce(F.try_element_at(parts, i).try_cast("int"), F.lit(0)))
+    """All dot-separated integer parts, without zeros at the end, so arrays compare like versions."""
+    parts = F.transform(F.split(F.trim(text), r"\."),
+                        lambda p: F.coalesce(p.try_cast("int"), F.lit(0)))
+    used = F.array_max(F.transform(parts, lambda p, i: F.when(p != 0, i + 1).otherwise(0)))
+    return F.slice(parts, F.lit(1), used)
 
 
 def version_ranges(db: DataFrame) -> DataFrame:
-    """One row per catalogue entry and '>=a,<b' range, with padded bounds."""
+    """One row per catalogue entry and '>=a,<b' range, with comparable bounds."""
     r = db.select("*", F.explode("affected_versions").alias("_range"))
     low = F.regexp_extract("_range", r">=\s*([0-9][0-9.]*)", 1)
     high = F.regexp_extract("_range", r"<\s*([0-9][0-9.]*)", 1)
@@ -92,7 +92,7 @@ def version_findings(scans: DataFrame, db: DataFrame) -> DataFrame:
     """Open scan rows (with a ``_row`` id) whose version lies in a catalogue range.
 
     The catalogue joins on the service name; the range test is a residual filter on
-    padded integer arrays, which compare part by part like versions.
+    integer arrays, which compare part by part like versions.
     """
     svc = identify_open(scans).filter(F.col("version").isNotNull()).withColumn(
         "_v", version_key(F.col("version")))
@@ -115,10 +115,10 @@ def match_vuln_versions(spark: SparkSession, base: str) -> DataFrame:
     return found.select("scan_id", "host", "port", "version", "vuln_id", "severity", "remediation")
 
 
-def _version_sql_key(col: str) -> str:
+def _version_sql_key(col: str, most: int = 12) -> str:
     parts = ", ".join(
         f"coalesce(try_cast(string_split(trim({col}), '.')[{i}] as integer), 0)"
-        for i in range(1, VERSION_PARTS + 1))
+        for i in range(1, most + 1))
     return f"[{parts}]"
 
 

@@ -42,6 +42,7 @@ def _nz(c: Column) -> Column:
 
 # ---------------------------------------------------------------- syslog
 
+SYSLOG_LINE = r"^<[0-9]+>"
 SYSLOG_PRI = r"^<([0-9]{1,3})>"
 RFC5424 = (SYSLOG_PRI + r"1 (\S+) (\S+) (\S+) (\S+) (\S+) -(?: (.*))?$")
 RFC3164 = (SYSLOG_PRI + r"([A-Z][a-z]{2} [ 0-9]?[0-9] [0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) "
@@ -67,7 +68,7 @@ def ingest_syslog(lines: DataFrame, year: int) -> DataFrame:
     fmt = F.when(is5424, "RFC5424").when(is3164, "RFC3164").otherwise("RAW")
     r5 = "(?s)" + RFC5424
     r3 = "(?s)" + RFC3164
-    return (lines.filter(line.rlike(SYSLOG_PRI))
+    return (lines.filter(line.rlike(SYSLOG_LINE))
                  .select(
                      "line_no",
                      fmt.alias("format"),
@@ -88,7 +89,7 @@ def triage_syslog(lines: DataFrame, urgent_level: int = 3) -> DataFrame:
     """Facility and level from a leading ``<n>`` (defaults 0 and 5), tag and message."""
     line = F.col("line")
     has_pri = line.rlike(r"^<[0-9]+>")
-    pri = F.when(has_pri, _rx(line, r"^<([0-9]+)>", 1).try_cast("long"))
+    pri = F.when(has_pri, _rx(line, r"^<([0-9]+)>", 1).try_cast("int"))
     rest = F.when(has_pri, F.regexp_replace(line, r"^<[0-9]+>", "")).otherwise(line)
     parts = F.split(rest, ":", 2)
     has_colon = F.size(parts) > 1
@@ -289,8 +290,9 @@ def ingest_by_regex(lines: DataFrame, formats: Sequence[tuple[str, str]]) -> Dat
     line = F.col("line")
     branches = []
     for ftype, rx in formats:
-        names = re.findall(r"\(\?<([A-Za-z][A-Za-z0-9]*)>", rx)
-        fields = F.create_map(*[x for i, n in enumerate(names, start=1)
+        # Unnamed groups count too, so each name is looked up with its own number.
+        named = re.compile(re.sub(r"\(\?<(?=[A-Za-z])", "(?P<", rx)).groupindex
+        fields = F.create_map(*[x for n, i in named.items()
                                 for x in (F.lit(n), F.regexp_extract(line, rx, i))])
         branches.append((F.coalesce(line.rlike(rx), F.lit(False)), ftype, fields))
     fmt = F.lit(None).cast("string")

@@ -8,12 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAINS = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at a path, or None if nothing was stored there yet. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
@@ -45,25 +56,27 @@ def write_with_dead_letters(parsed: DataFrame, good_path: str, dead_path: str,
 
 def replace_by_key(new: DataFrame, path: str, key: str, partition_col: str | None = None) -> None:
     """Write ``new`` so that the table at ``path`` holds it in place of earlier rows with
-    the same ``key`` values. Affected partitions are rewritten; others stay untouched."""
+    the same ``key`` values. Only partitions of ``new`` are rewritten, unless rows of its keys lie in others."""
     spark = new.sparkSession
-    try:
-        current = spark.read.parquet(path)
-    except Exception:
-        current = None
-    writer_input = new
+    current = stored(spark, path)
+    writer_input, whole = new, False
     if current is not None:
         keys = new.select(key).distinct()
         if partition_col:
             parts = new.select(partition_col).distinct()
-            current = current.join(parts, partition_col, "left_semi")
+            moved = current.join(keys, key, "left_semi").join(parts, partition_col, "left_anti")
+            if moved.limit(1).count():
+                whole = True  # old rows lie in other partitions, which may end up empty
+            else:
+                current = current.join(parts, partition_col, "left_semi")
         kept = current.join(keys, key, "left_anti")
         writer_input = kept.unionByName(new.select(*current.columns))
         # Materialise before overwriting the files the plan reads from.
         writer_input = writer_input.checkpoint()
     w = writer_input.write.mode("overwrite")
     if partition_col:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+        mode = "static" if whole else "dynamic"
+        w = w.option("partitionOverwriteMode", mode).partitionBy(partition_col)
     w.parquet(path)
 
 
