@@ -44,7 +44,7 @@ SMALL_MOST = 20
 #: Most rounds that pair the nodes of a list with one of them. The rounds end once no more than
 #: FEW_PAIRS pairs per row of the lists are left, which are then all tried: comparing so many
 #: sketches takes about as long as moving a row through one more round.
-STARS = 5
+STARS = 2
 FEW_PAIRS = 100
 #: Bits of a set's parity sketch, in 64-bit words.
 SKETCH_WORDS = 8
