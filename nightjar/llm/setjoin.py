@@ -14,7 +14,8 @@ The size where the second way becomes cheaper is computed from the lists' mean l
 Links are found without pairing everybody within a group of copies. Equal sets are one node.
 First the nodes of a list are paired with a single one of them, and in further rounds with
 another, while many are still apart; then all nodes of a list that are still in different
-components are paired. Parity sketches rule out most pairs
+components are paired. Of these pairs a few per node are tried first, as they join most of a
+group, and then all that are still in different components. Parity sketches rule out most pairs
 that differ too much, without ever ruling out a link, and the sets of the others are compared
 in full.
 """
@@ -46,6 +47,8 @@ SMALL_MOST = 20
 #: sketches takes about as long as moving a row through one more round.
 STARS = 2
 FEW_PAIRS = 100
+#: Pairs per node that are tried before all others of the last round.
+EARLY_PAIRS = 8
 #: Bits of a set's parity sketch, in 64-bit words.
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -108,16 +111,28 @@ def identity(members: np.ndarray) -> int:
                           "little", signed=True)
 
 
-def sketch(members: np.ndarray) -> np.ndarray:
+def sketch(members: np.ndarray, bits: int = 64 * SKETCH_WORDS) -> np.ndarray:
     """For each bit, whether an odd number of members fall on it.
 
     Two sketches differ in no more bits than their sets differ in members.
     """
-    odd = np.bincount((members & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64),
-                      minlength=64 * SKETCH_WORDS) & 1
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def wide_sketch(members: np.ndarray) -> bytes:
+    """A sketch with at least one bit per member, as short ones say little about large sets."""
+    return sketch(members, max(64, 1 << (len(members) - 1).bit_length())).tobytes()
+
+
+def bits_apart(x: bytes, y: bytes) -> int:
+    """Bits in which two wide sketches differ, the wider one folded to the other's width."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.unpackbits(x ^ y).sum())
+
+
 def least_shared(size: int, percent: int) -> int:
     """Members that a set of this size shares at least with any linked set."""
     return -(-size * percent // 100)
@@ -176,10 +191,12 @@ class SetJoin:
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                     "node": pd.array([identity(s) if len(s) else None for s in sets], "Int64"),
+                    "wide": [wide_sketch(s) if len(s) else None for s in sets],
                 } | dict(zip(SKETCH, np.array([sketch(s) for s in sets]).T, strict=True)))
 
         words = ", ".join(f"{s} long" for s in SKETCH)
-        return self.docs.mapInPandas(rows, f"doc_id long, n_shingles long, node long, {words}")
+        return self.docs.mapInPandas(
+            rows, f"doc_id long, n_shingles long, node long, wide binary, {words}")
 
     def index(self, boundary: int, frequent: np.ndarray) -> DataFrame:
         """``key, node, n``: the keys of every set."""
@@ -200,6 +217,21 @@ class SetJoin:
 
         return self.docs.select("text").mapInPandas(rows, "key long, node long, n long")
 
+    def close(self, pairs: DataFrame, named: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` of nodes that their wide sketches don't rule out."""
+        percent = self.percent
+
+        @F.pandas_udf("boolean")
+        def near(x: pd.Series, y: pd.Series, size: pd.Series) -> pd.Series:
+            apart = np.fromiter(map(bits_apart, x, y), np.int64, len(x))
+            return apart * (100 + percent) <= size * (100 - percent)
+
+        left = named.select(F.col("node").alias("a"), F.col("wide").alias("x"), "n")
+        right = named.select(F.col("node").alias("b"), F.col("wide").alias("y"),
+                             F.col("n").alias("m"))
+        return self.scratch.keep(pairs.join(left, "a").join(right, "b")
+                                 .where(near("x", "y", F.col("n") + F.col("m"))).select("a", "b"))
+
     def compared(self, pairs: DataFrame, named: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of nodes whose sets link, by exact comparison.
 
@@ -243,6 +275,8 @@ class SetJoin:
         members = self.scratch.keep(self.members())
         named = self.scratch.keep(members.where("node is not null and doc_id is not null")
                                   .groupBy("node").agg(F.min("doc_id").alias("doc_id"),
+                                                       F.first("n_shingles").alias("n"),
+                                                       F.first("wide").alias("wide"),
                                                        *[F.first(s).alias(s) for s in SKETCH]))
         counts = self.scratch.keep(self.index(0, none).groupBy("key").agg(F.count("*").alias("c"))
                                    .where("c > 1"))
@@ -271,9 +305,9 @@ class SetJoin:
 
         def pairs(x: DataFrame, y: DataFrame, which: Column) -> DataFrame:
             y = y.select(F.struct("*").alias("y"))
-            return self.scratch.keep(
+            return self.close(
                 x.join(y, (F.col("key") == F.col("y.key")) & which & may_link(x, y["y"]))
-                .select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct())
+                .select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct(), named)
 
         links, torn = None, lists.withColumn("own", F.col("node"))
         for turn in range(STARS):
@@ -294,8 +328,20 @@ class SetJoin:
                                    F.sum("c")).first()
             if (left or 0) <= FEW_PAIRS * (rows or 0):
                 break
-        links = self.scratch.keep(links.union(self.compared(
-            pairs(torn, torn, F.expr("node < y.node and own != y.own")), named)))
+
+        last = pairs(torn, torn, F.expr("node < y.node and own != y.own"))
+        draw = F.pmod(F.xxhash64("a", "b"), F.lit(1 << 20)) / F.lit(1 << 20)
+        last = self.scratch.keep(last.join(last.groupBy("a").agg(F.count("*").alias("c")), "a")
+                                 .select("a", "b", (draw * F.col("c") < EARLY_PAIRS).alias("early")))
+        early = self.compared(last.where("early").select("a", "b"), named)
+        links = self.scratch.keep(links.union(early))
+        parts = components(links, self.scratch)
+        of_a = parts.select(F.col("node").alias("a"), F.col("component").alias("part_a"))
+        of_b = parts.select(F.col("node").alias("b"), F.col("component").alias("part_b"))
+        late = self.scratch.keep(
+            last.where("not early").join(of_a, "a", "left").join(of_b, "b", "left")
+            .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b"))
+        links = self.scratch.keep(links.union(self.compared(late, named)))
 
         grouped = named.join(components(links, self.scratch), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))

@@ -110,3 +110,13 @@ def test_sketches_differ_in_no_more_bits_than_sets():
         bits = sum(int(w).bit_count() for w in
                    (setjoin.sketch(x) ^ setjoin.sketch(y)).view(np.uint64))
         assert bits <= len(np.setxor1d(x, y))
+
+
+def test_wide_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 63, 64, 65, 1000, 5000):
+        pool = np.unique(rng.integers(0, 1 << 63, 2 * size, np.uint64))
+        x, y = np.sort(pool[:size]), np.sort(pool[size // 3:])
+        apart = setjoin.bits_apart(setjoin.wide_sketch(x), setjoin.wide_sketch(y))
+        assert apart <= len(np.setxor1d(x, y))
+        assert setjoin.bits_apart(setjoin.wide_sketch(x), setjoin.wide_sketch(x)) == 0
