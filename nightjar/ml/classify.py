@@ -37,10 +37,12 @@ def fit_threat_classifier(train: DataFrame, features: Sequence[str] = EVENT_FEAT
     """Random forest of ``trees`` trees on the numeric features, the event type and the
     log source (both indexed as categories)."""
     indexer = StringIndexer(inputCols=["etype", "esource"], outputCols=["etype_ix", "esource_ix"],
-                            handleInvalid="keep")
+                            handleInvalid="keep").fit(train)
+    # Every category needs a bin of its own, and so do categories first seen later.
+    bins = max(64, *[len(values) + 1 for values in indexer.labelsArray])
     assembler = VectorAssembler(inputCols=[*features, "etype_ix", "esource_ix"], outputCol="features")
     forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees,
-                                    maxDepth=max_depth, seed=seed, maxBins=64)
+                                    maxDepth=max_depth, seed=seed, maxBins=bins)
     return Pipeline(stages=[indexer, assembler, forest]).fit(train)
 
 

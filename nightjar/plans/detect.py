@@ -4,6 +4,9 @@ rule matching, finding roll-up, indicator matching, responses, archives and topi
 from __future__ import annotations
 
 import hashlib
+import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.functions.columns import norm, severity_of_rank, severity_rank, short_hash
 from nightjar.operators import rules
+from nightjar.plans import events
 from nightjar.plans.events import BRUTE_FORCE_FREQUENCY_SQL
 
 # ---------------------------------------------------------------- rule packs
@@ -210,6 +214,75 @@ select event_id, case when top >= 3 then (case top when 4 then 'critical' else '
 """
 
 
+# ---------------------------------------------------------------- detector runs
+
+def sigma_alerts(spark: SparkSession, base: str) -> DataFrame:
+    hits = F.size(rules.sigma_hits(SIGMA_RULES, event_fields())) > 0
+    found = rules.match_sigma_rules(events.with_raw(tables.events(spark, base, hits)), SIGMA_RULES,
+                                    event_fields())
+    return (found.withColumn("threat_type", F.lit("sigma_rule_match"))
+                 .withColumn("rule_name", F.col("title")).withColumn("severity", F.col("level")))
+
+
+def correlation_alerts(spark: SparkSession, base: str) -> DataFrame:
+    columns = ["ts", "event_id", "source", "event_type", "raw_event", "rule_name", "severity"]
+    found = [f(spark, base).select(columns) for f in (
+        events.brute_force_alerts, events.escalation_alerts, events.exfiltration_alerts)]
+    return reduce(DataFrame.unionByName, found).withColumn("threat_type", F.lit("correlation"))
+
+
+def anomaly_alerts(spark: SparkSession, base: str) -> DataFrame:
+    from nightjar.plans import models
+
+    none = F.lit(None).cast("string")
+    return models.activity_anomalies(spark, base).filter("anomaly").select(
+        F.col("bucket_start").alias("ts"), "severity", F.lit("anomaly").alias("threat_type"),
+        *[none.alias(c) for c in ("event_id", "source", "event_type", "raw_event", "rule_name")])
+
+
+DETECTORS = {"sigma_detector": sigma_alerts, "correlation_engine": correlation_alerts,
+             "anomaly_detector": anomaly_alerts}
+ENABLED = {"sigma_detector": True, "correlation_engine": True, "anomaly_detector": True,
+           "behavior_detector": True}
+
+
+def run_detectors(spark: SparkSession, base: str, enabled: Mapping[str, bool] = ENABLED,
+                  path: str | None = None) -> DataFrame:
+    """Alerts of all enabled detectors in one table; names without a detector are logged.
+
+    The alerts are also added to the alert table at ``path``, or in the work folder, unless
+    an earlier run stored them already.
+    """
+    from nightjar.session import work_dir
+    from nightjar.sources import sinks
+
+    work_dir(spark)
+    wanted = [name for name, on in enabled.items() if on]
+    unknown = [name for name in wanted if name not in DETECTORS]
+    if unknown:
+        logging.getLogger(__name__).warning("no such detector: %s", ", ".join(unknown))
+    path = path or archive_path(spark, base, "detector_alerts")
+    columns = """detector string, threat_type string, rule_name string, severity string,
+        severity_level int, description string, ts timestamp, event_id string,
+        event_source string, event_type string, raw_event string"""
+    alerts = spark.createDataFrame([], columns)
+    for name in wanted:
+        if name in DETECTORS:
+            alerts = alerts.unionByName(DETECTORS[name](spark, base).select(
+                F.lit(name).alias("detector"), "threat_type", "rule_name", "severity",
+                severity_rank(norm("severity")).cast("int").alias("severity_level"),
+                F.concat_ws(" ", F.lit("Alert of"), F.coalesce("rule_name", F.lit("unusual activity")),
+                            F.lit("at"), F.col("ts").cast("string")).alias("description"),
+                "ts", "event_id", F.col("source").alias("event_source"), "event_type", "raw_event"))
+    alerts = alerts.checkpoint()
+    key = F.sha2(F.to_json(F.struct(*alerts.columns)), 256)
+    new, earlier = alerts.withColumn("alert_key", key), sinks.stored(spark, path)
+    if earlier is not None:
+        new = new.join(earlier.select("alert_key"), "alert_key", "left_anti")
+    sinks.append_table(new, path)
+    return alerts
+
+
 # ---------------------------------------------------------------- threat intelligence
 
 URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)"
@@ -331,8 +404,6 @@ def plan_actions(alerts: DataFrame, brute_sources: DataFrame, expiry_s: int = 36
 
 
 def plan_responses(spark: SparkSession, base: str) -> DataFrame:
-    from nightjar.plans import events
-
     alerts = events.alerts_from_events(tables.events(spark, base))
     sources = events.brute_force_alerts(spark, base).select("source_ip").distinct()
     return plan_actions(alerts, sources)
@@ -353,7 +424,7 @@ def archive_events_daily(spark: SparkSession, base: str, path: str | None = None
     path = path or archive_path(spark, base, "event_archive")
     ev = tables.events(spark, base)
     out = ev.withColumn("day", F.to_date("ts"))
-    (out.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (sinks.clustered(out, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(path))
     stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
     late = F.unix_micros("received_at") - F.unix_micros("ts") > 3_600_000_000
@@ -412,7 +483,7 @@ def unify_events(spark: SparkSession, base: str, path: str | None = None,
 
 def publish_topics(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Alerts, network records and planned block and quarantine actions as topic records."""
-    from nightjar.plans import events, network
+    from nightjar.plans import network
     from nightjar.sources import sinks
 
     alerts = events.promote_events(spark, base)
@@ -482,7 +553,7 @@ PLAYBOOK = {
 def recommend_actions(spark: SparkSession, base: str) -> DataFrame:
     """Distinct advice lines for the threat, behaviour and web-attack findings of a run."""
     from nightjar.operators.cases import recommend
-    from nightjar.plans import events, hosts, logs, models
+    from nightjar.plans import hosts, logs, models
 
     threats = events.threat_patterns(spark, base).select(
         F.lit("threat").alias("finding_type"), F.col("pattern").alias("finding"))

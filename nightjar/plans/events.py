@@ -20,12 +20,17 @@ def _etype(df: DataFrame) -> DataFrame:
     return df.withColumn("etype", norm("event_type"))
 
 
+def with_raw(df: DataFrame) -> DataFrame:
+    """Events with ``raw_event``: all of their columns as JSON."""
+    return df.withColumn("raw_event", F.to_json(F.struct(*df.columns)))
+
+
 # ---------------------------------------------------------------- correlation
 
 def brute_force_alerts(spark: SparkSession, base: str, n: int = 5,
                        window_us: int = 30 * MINUTE_US) -> DataFrame:
     """The failed logins of :func:`brute_force_frequency` with all event columns."""
-    ev = tables.timed_events(spark, base, norm("event_type") == "login_failed")
+    ev = with_raw(tables.timed_events(spark, base, norm("event_type") == "login_failed"))
     return correlate.correlate_frequency(ev, ["source_ip", "target_user"], n, window_us,
                                          "brute_force", "high")
 
@@ -53,16 +58,20 @@ having count(*) >= 5
 """
 
 
-def exfiltration_filtered(spark: SparkSession, base: str, n: int = 10,
-                          window_us: int = 30 * MINUTE_US, min_size: float = 1_000_000) -> DataFrame:
-    """Large outbound transfers by (source_ip, user) reaching ``n`` in the window."""
-    ev = tables.timed_events(
+def exfiltration_alerts(spark: SparkSession, base: str, n: int = 10,
+                        window_us: int = 30 * MINUTE_US, min_size: float = 1_000_000) -> DataFrame:
+    """The transfers of :func:`exfiltration_filtered` with all event columns."""
+    ev = with_raw(tables.timed_events(
         spark, base, norm("event_type").isin("file_access", "network_connection")
         & (json_text("data", "$.direction") == "outbound")
-        & (json_number("data", "$.size") >= min_size))
-    alerts = correlate.correlate_frequency(ev, ["source_ip", "user"], n, window_us,
-                                           "data_exfiltration", "high")
-    return alerts.select("event_id", "ts", "group_key", "in_window", "rule_name", "severity")
+        & (json_number("data", "$.size") >= min_size)))
+    return correlate.correlate_frequency(ev, ["source_ip", "user"], n, window_us,
+                                         "data_exfiltration", "high")
+
+
+def exfiltration_filtered(spark: SparkSession, base: str) -> DataFrame:
+    """Large outbound transfers by (source_ip, user) that reach ten in half an hour."""
+    return exfiltration_alerts(spark, base).select("event_id", "ts", "group_key", "in_window", "rule_name", "severity")
 
 
 EXFILTRATION_FILTERED_SQL = """
@@ -86,19 +95,23 @@ having count(*) >= 10
 """
 
 
-def escalation_sequence(spark: SparkSession, base: str,
-                        window_us: int = 30 * MINUTE_US) -> DataFrame:
-    """login_success, then privilege_change, then admin_action by one user within W."""
-    ev = _etype(tables.timed_events(
+def escalation_alerts(spark: SparkSession, base: str, window_us: int = 30 * MINUTE_US) -> DataFrame:
+    """The admin actions of :func:`escalation_sequence` with all event columns."""
+    ev = _etype(with_raw(tables.timed_events(
         spark, base, F.col("user").isNotNull()
-        & norm("event_type").isin("login_success", "privilege_change", "admin_action")))
+        & norm("event_type").isin("login_success", "privilege_change", "admin_action"))))
     steps = [F.col("etype") == "login_success", F.col("etype") == "privilege_change",
              F.col("etype") == "admin_action"]
-    hits = correlate.correlate_sequence(ev, steps, ["user"], window_us)
-    return hits.select("event_id", "user", "ts",
-                       F.timestamp_micros("start_us").alias("start_ts"),
-                       F.lit("privilege_escalation").alias("rule_name"),
-                       F.lit("critical").alias("severity"))
+    return (correlate.correlate_sequence(ev, steps, ["user"], window_us)
+            .withColumn("rule_name", F.lit("privilege_escalation"))
+            .withColumn("severity", F.lit("critical")))
+
+
+def escalation_sequence(spark: SparkSession, base: str) -> DataFrame:
+    """login_success, then privilege_change, then admin_action by one user within half an hour."""
+    return escalation_alerts(spark, base).select(
+        "event_id", "user", "ts", F.timestamp_micros("start_us").alias("start_ts"),
+        "rule_name", "severity")
 
 
 ESCALATION_SEQUENCE_SQL = """
@@ -650,6 +663,56 @@ def alert_stats(spark: SparkSession, base: str) -> DataFrame:
         "p.statistic", "p.value", "alerts")
 
 
+def overdue_alerts(spark: SparkSession, base: str, as_of: str = AS_OF,
+                   limit_s: int = 300) -> DataFrame:
+    """High and critical alerts that nobody took up within ``limit_s`` seconds of arrival.
+
+    Only what was known at ``as_of`` counts. An alert without a response waits until then.
+    """
+    now = F.to_timestamp(F.lit(as_of))
+    alerts = tables.events(spark, base, norm("severity").isin("high", "critical")
+                           & (F.col("received_at") <= now))
+    first = (tables.read(spark, base, "alert_updates")
+             .filter(F.col("action").isin("assign", "resolve") & (F.col("ts") <= now))
+             .groupBy("alert_id").agg(F.min("ts").alias("first_response")))
+    waited = micros(F.coalesce("first_response", now)) - micros("received_at")
+    return (alerts.select(F.col("event_id").alias("alert_id"), "received_at",
+                          norm("severity").alias("severity"))
+            .join(first, "alert_id", "left").withColumn("waited_s", waited / 1e6)
+            .filter(F.col("waited_s") > limit_s)
+            .select("alert_id", "received_at", "severity", "first_response", "waited_s"))
+
+
+OVERDUE_ALERTS_SQL = """
+with a as (select event_id as alert_id, received_at, lower(trim(severity)) as severity
+  from (select distinct * from sec_events)
+  where lower(trim(severity)) in ('high', 'critical') and received_at <= timestamptz '2024-03-31 00:00:00+00'),
+f as (select alert_id, min(ts) as first_response from alert_updates
+  where action in ('assign', 'resolve') and ts <= timestamptz '2024-03-31 00:00:00+00' group by alert_id),
+w as (select a.*, f.first_response, (epoch_us(coalesce(f.first_response, timestamptz '2024-03-31 00:00:00+00'))
+  - epoch_us(a.received_at)) / 1e6 as waited_s from a left join f using (alert_id))
+select alert_id, received_at, severity, first_response, waited_s from w where waited_s > 300
+"""
+
+
+def alert_case_state(spark: SparkSession, base: str) -> DataFrame:
+    """Every alert with its owner, status, resolution and time of the last change."""
+    return current_alerts(spark, base).select(
+        "alert_id", "ts", "rule_name", "severity", "status", "assigned_to", "resolved_by",
+        "resolution_notes", "false_positive", "updated_at")
+
+
+def alert_details(spark: SparkSession, base: str) -> DataFrame:
+    """Every alert with the event that triggered it and the analysts' notes in time order."""
+    severe = norm("severity").isin("high", "critical")
+    alerts = alerts_from_events(tables.events(spark, base, severe)).select(
+        "alert_id", "event_id", "ts", "rule_name", "severity", "status")
+    notes = (tables.read(spark, base, "alert_updates").distinct().filter(F.col("action") == "note")
+             .select("alert_id", F.col("ts").alias("created_at"), F.col("actor").alias("user"),
+                     F.col("notes").alias("note")))
+    return cases.alert_details(alerts, tables.read(spark, base, "sec_events").filter(severe), notes)
+
+
 LOOKUP_IDS = ("evt-00-000000005", "evt-00-00000001b", "evt-00-000000053", "evt-00-000000100",
               "evt-00-unknown")
 

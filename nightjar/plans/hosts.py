@@ -405,6 +405,55 @@ select host, path, ts, 'metadata' from l where pts is not null
 """
 
 
+def classify_file_events(spark: SparkSession, base: str) -> DataFrame:
+    """Files created, modified or deleted since the host's previous check, with warnings.
+
+    Temporary files and logs are left out after the comparison, so a check that holds
+    nothing else still counts as one.
+    """
+    f = tables.read(spark, base, "file_snapshots").dropDuplicates(["host", "path", "ts"])
+    diff = snapshot_diff(f, ["host"], ["path"], ["sha256", "size", "mtime", "mode"])
+    path, low = F.col("path"), F.lower("path")
+    action = (F.when(F.col("change") == "ADDED", "created")
+               .when(F.col("change") == "DELETED", "deleted").otherwise("modified"))
+    warnings = [("SUSPICIOUS_FILE_CREATED", low.rlike(r"\.(exe|dll|sys|bat|ps1)\z")),
+                ("HIDDEN_FILE_ACTIVITY", path.rlike(r"(^|[/\\])\.[^/\\]*\z")),
+                ("SYSTEM_DIRECTORY_ACTIVITY", low.rlike("windows|system32|syswow64"))]
+    findings = F.array_compact(F.array(
+        F.struct(F.concat(F.lit("FILE_"), F.upper("action")).alias("finding"),
+                 F.lit("info").alias("severity")),
+        *[F.when(met, F.struct(F.lit(name).alias("finding"), F.lit("warning").alias("severity")))
+          for name, met in warnings]))
+    return (diff.filter(~path.endswith(".tmp") & ~path.endswith(".log")).withColumn("action", action)
+                .select("host", "ts", "path", "action", F.explode(findings).alias("_f"))
+                .select("host", "ts", "path", "action", "_f.finding", "_f.severity"))
+
+
+CLASSIFY_FILE_EVENTS_SQL = r"""
+with f as (select distinct on (host, path, ts) * from file_snapshots),
+o as (select host, ts, lag(ts) over (partition by host order by ts) as prev
+      from (select distinct host, ts from f)),
+c as (select f.*, o.prev from f join o using (host, ts) where o.prev is not null),
+b as (select o.ts as next_ts, f.* from f join o on f.host = o.host and f.ts = o.prev),
+e as (
+  select c.host, c.ts, c.path, case when b.path is null then 'created' else 'modified' end as action
+  from c left join b on b.host = c.host and b.next_ts = c.ts and b.path = c.path
+  where b.path is null or c.sha256 is distinct from b.sha256 or c.size <> b.size
+    or c.mtime <> b.mtime or c.mode <> b.mode
+  union all
+  select host, next_ts, path, 'deleted' from b
+  where not exists (select 1 from c where c.host = b.host and c.ts = b.next_ts and c.path = b.path)),
+k as (select * from e where not ends_with(path, '.tmp') and not ends_with(path, '.log'))
+select *, 'FILE_' || upper(action) as finding, 'info' as severity from k
+union all select *, 'SUSPICIOUS_FILE_CREATED', 'warning' from k
+  where right(lower(path), 4) in ('.exe', '.dll', '.sys', '.bat', '.ps1')
+union all select *, 'HIDDEN_FILE_ACTIVITY', 'warning' from k
+  where starts_with(string_split(replace(path, '\', '/'), '/')[-1], '.')
+union all select *, 'SYSTEM_DIRECTORY_ACTIVITY', 'warning' from k
+  where contains(lower(path), 'windows') or contains(lower(path), 'system32') or contains(lower(path), 'syswow64')
+"""
+
+
 def missing_paths(spark: SparkSession, base: str) -> DataFrame:
     f = tables.read(spark, base, "file_snapshots").select("host", "path", "ts")
     watched = f.select("host", "path").distinct()

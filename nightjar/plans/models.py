@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.ml import forest
 from nightjar.ml.classify import (
-    classify_threats, event_features, fit_threat_classifier, risk_level,
+    EVENT_FEATURES, classify_threats, event_features, fit_threat_classifier, risk_level,
 )
 from nightjar.ml.density import density_noise
+from nightjar.functions.columns import norm, severity_rank
 from nightjar.operators import correlate, rules
+from nightjar.plans import detect
+from nightjar.session import work_dir
 
 HOST_FEATURES = ["cpu_percent", "memory_percent", "process_count", "handle_count", "thread_count"]
 PACKET_FEATURES = ["length", "ttl", "src_port", "dst_port"]
@@ -86,13 +89,15 @@ where not exists (select 1 from core where core.host = z.host and core.ts = z.ts
 def labelled_events(spark: SparkSession, base: str) -> DataFrame:
     """Distinct events with features and a label: 1 when an address of the event is
     an ip indicator of the threat-intelligence feed, else 0."""
-    ev = tables.events(spark, base).filter(F.col("event_id").isNotNull())
+    ev = tables.events(spark, base)
+    ev = event_features(ev.withColumn("row_hash", F.xxhash64(*ev.columns)))
     ips = (tables.read(spark, base, "intel_indicators").filter(F.col("kind") == "ip")
                  .select(F.lower(F.trim("indicator")).alias("ip")).distinct())
-    hit = (ev.select("event_id", F.explode(F.array("source_ip", "destination_ip")).alias("ip"))
-             .withColumn("ip", F.lower(F.trim("ip")))
-             .join(ips, "ip").select("event_id").distinct().withColumn("label", F.lit(1.0)))
-    return event_features(ev).join(hit, "event_id", "left").fillna(0.0, ["label"])
+    for column in ("source_ip", "destination_ip"):
+        ev = ev.join(ips.select(F.col("ip").alias(f"_{column}")),
+                     F.lower(F.trim(column)) == F.col(f"_{column}"), "left")
+    known = F.coalesce("_source_ip", "_destination_ip").isNotNull()
+    return ev.withColumn("label", known.cast("double")).drop("_source_ip", "_destination_ip")
 
 
 def threat_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -107,12 +112,51 @@ def evaluate_threats(spark: SparkSession, base: str) -> DataFrame:
     data = labelled_events(spark, base)
     model = fit_threat_classifier(data)
     probs = classify_threats(data, model)
-    flagged = forest.detect(probs, ["size", "dst_port", "attempts", "hour"], ["event_id"])
+    flagged = forest.detect(probs, ["size", "dst_port", "attempts", "hour"], ["row_hash"])
     return flagged.select("event_id", "anomaly", "probability",
                           F.col("probability").alias("risk"),
                           risk_level(F.col("probability")).alias("level"))
 
 
+def fuse(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Verdict of each event from its rule hits and a learned threat probability.
+
+    ``labels`` has ``event_id`` (once each) and ``is_threat``. The classifier learns from the
+    labelled events and also sees how many rules an event hits and its severity. Where the
+    labels hold a single class, nothing can be learned and their share of threats is the
+    probability of every event; it is 0 without labels.
+    """
+    low = F.lower("data")
+    hits = F.size(rules.sigma_hits(detect.SIGMA_RULES, detect.event_fields())) + sum(
+        rules.signature_condition(low, tree).cast("int") for _, tree, _ in detect.SIGNATURES)
+    data = event_features(
+        events.withColumn("detections", hits.cast("long"))
+        .withColumn("rank", F.coalesce(severity_rank(norm("severity")), F.lit(0))))
+    work_dir(events.sparkSession)
+    train = (data.join(labels, "event_id").withColumn("label", F.col("is_threat").cast("double"))
+             .select(*EVENT_FEATURES, "detections", "rank", "etype", "esource", "label").checkpoint())
+    share = train.agg(F.avg("label")).first()[0] or 0.0
+    if 0 < share < 1:
+        model = fit_threat_classifier(train, [*EVENT_FEATURES, "detections", "rank"])
+        data = classify_threats(data, model)
+    else:
+        data = data.withColumn("probability", F.lit(share))
+    p, n = F.col("probability"), F.col("detections")
+    severity = (F.when(p > 0.9, "critical").when(n > 1, "high").when(p > 0.7, "medium")
+                 .otherwise("low"))
+    return data.select("event_id", "ts", "detections", p.alias("threat_probability"),
+                       ((n > 0) | (p > 0.7)).alias("is_threat"), severity.alias("severity"))
+
+
+def fuse_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Verdicts of all events, learned from the analysts' last label of each event."""
+    labels = (tables.read(spark, base, "alert_updates")
+              .filter((F.col("action") == "label") & F.col("is_threat").isNotNull())
+              .groupBy(F.col("alert_id").alias("event_id"))
+              .agg(F.max_by("is_threat", "seq").alias("is_threat")))
+    return fuse(tables.events(spark, base), labels)
+
+
 def score_packets(spark: SparkSession, base: str) -> DataFrame:
     """1 risky port + 1 unknown protocol + 1 bad size + 2 port scan + 2 anomaly."""
     pk = tables.packets(spark, base)

@@ -143,11 +143,15 @@ where (r.lo = '' or {_version_sql_key('s.version')} >= {_version_sql_key('r.lo')
 
 
 def service_drift(spark: SparkSession, base: str) -> DataFrame:
-    """New or changed open TCP services against the host's previous scan."""
+    """New or changed open TCP services against the host's previous scan.
+
+    A port recorded several times in a scan counts once, under its first service by name;
+    it is 'unknown' only if no record names one.
+    """
     s = (tables.read(spark, base, "scan_ports")
                .filter((F.col("state") == "open") & (F.col("protocol") == "tcp"))
-               .withColumn("service", F.coalesce(F.lower("service"), F.lit("unknown"))))
-    s = s.select("host", "scan_id", "port", "service").distinct()
+               .groupBy("host", "scan_id", "port")
+               .agg(F.coalesce(F.min(F.lower("service")), F.lit("unknown")).alias("service")))
     scans = tables.read(spark, base, "scan_ports").select("host", "scan_id").distinct()
     order = scans.withColumn("prev_scan", F.lag("scan_id").over(
         Window.partitionBy("host").orderBy("scan_id")))
@@ -155,14 +159,10 @@ def service_drift(spark: SparkSession, base: str) -> DataFrame:
     before = s.select("host", F.col("scan_id").alias("prev_scan"), "port",
                       F.col("service").alias("old_service"))
     j = now.join(before, ["host", "prev_scan", "port"], "left")
-    # A port may carry several services in one scan; compare the sets.
-    grouped = j.groupBy("host", "scan_id", "port", "service").agg(
-        F.collect_set("old_service").alias("olds"))
-    change = (F.when(F.size("olds") == 0, "NEW_SERVICE_DETECTED")
-               .when(~F.array_contains("olds", F.col("service")), "SERVICE_CHANGED"))
-    out = grouped.withColumn("change", change).filter(F.col("change").isNotNull())
-    return out.select("host", "scan_id", "port", "change",
-                      F.when(F.size("olds") > 0, F.array_min("olds")).alias("old_service"),
+    change = (F.when(F.col("old_service").isNull(), "NEW_SERVICE_DETECTED")
+               .when(F.col("old_service") != F.col("service"), "SERVICE_CHANGED"))
+    out = j.withColumn("change", change).filter(F.col("change").isNotNull())
+    return out.select("host", "scan_id", "port", "change", "old_service",
                       F.col("service").alias("new_service"))
 
 
@@ -273,18 +273,16 @@ WRITE_SCAN_REPORT_SQL = VULN_SUMMARY_SQL
 
 
 SERVICE_DRIFT_SQL = """
-with s as (select distinct host, scan_id, port, coalesce(lower(service), 'unknown') as service
-           from scan_ports where state = 'open' and protocol = 'tcp'),
+with s as (select host, scan_id, port, coalesce(min(lower(service)), 'unknown') as service
+           from scan_ports where state = 'open' and protocol = 'tcp' group by all),
 o as (select host, scan_id, lag(scan_id) over (partition by host order by scan_id) as prev
-      from (select distinct host, scan_id from scan_ports)),
-j as (select s.host, s.scan_id, s.port, s.service, coalesce(list(b.service) filter (where b.service is not null), []) as olds
-      from s join o on s.host = o.host and s.scan_id = o.scan_id and o.prev is not null
-      left join s b on b.host = s.host and b.scan_id = o.prev and b.port = s.port
-      group by s.host, s.scan_id, s.port, s.service)
-select host, scan_id, port,
-  case when len(olds) = 0 then 'NEW_SERVICE_DETECTED' else 'SERVICE_CHANGED' end as change,
-  case when len(olds) > 0 then list_min(olds) end as old_service, service as new_service
-from j where len(olds) = 0 or not list_contains(olds, service)
+      from (select distinct host, scan_id from scan_ports))
+select s.host, s.scan_id, s.port,
+  case when b.service is null then 'NEW_SERVICE_DETECTED' else 'SERVICE_CHANGED' end as change,
+  b.service as old_service, s.service as new_service
+from s join o on s.host = o.host and s.scan_id = o.scan_id and o.prev is not null
+left join s b on b.host = s.host and b.scan_id = o.prev and b.port = s.port
+where b.service is distinct from s.service
 """
 
 

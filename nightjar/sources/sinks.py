@@ -25,6 +25,11 @@ def stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """Rows of a value kept together, in as many tasks as their size calls for."""
+    return df.hint("rebalance", F.col(column))
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
@@ -34,10 +39,11 @@ def write_time_partitioned(df: DataFrame, path: str, ts: str = "ts", grain: str
     """Write partitioned by the UTC day or month of ``ts``; re-runs replace those partitions.
 
     Rows are clustered by partition value before writing so each task writes few files.
+    A large day or month is split over many tasks.
     """
     column = column or grain
     out = df.withColumn(column, F.date_format(F.col(ts), GRAINS[grain]))
-    (out.repartition(column).write.mode("overwrite")
+    (clustered(out, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column).parquet(path))
 
