@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import tables
@@ -274,13 +274,14 @@ def threat_patterns(spark: SparkSession, base: str, as_of: str = AS_OF,
                     patterns=THREAT_PATTERNS) -> DataFrame:
     """Pooled counts per source_ip in each pattern's look-back, and the overall score."""
     types = sorted({t for _, ts_, *_ in patterns for t in ts_})
+    t = F.to_timestamp(F.lit(as_of))
+    oldest = t - F.expr(f"INTERVAL {max(secs for _, _, _, secs, *_ in patterns)} SECONDS")
     ev = _etype(tables.events(spark, base, norm("event_type").isin(types)
-                              & (F.col("ts") <= F.to_timestamp(F.lit(as_of)))))
+                              & F.col("ts").between(oldest, t)))
     spec = spark.createDataFrame(
         [(name, t, n, secs, sev, score) for name, types, n, secs, sev, score in patterns
          for t in types],
         "pattern string, etype string, threshold int, secs int, severity string, score int")
-    t = F.to_timestamp(F.lit(as_of))
     # The pattern table is a fixed handful of rows, so it is broadcast.
     joined = ev.select("etype", "ts", "source_ip").join(F.broadcast(spec), "etype")
     joined = joined.filter((F.col("ts") <= t)
@@ -325,9 +326,10 @@ def _features(df: DataFrame):
     return err.cast("double"), late.cast("double")
 
 
-def activity_features(spark: SparkSession, base: str, width: str = "5 minutes") -> DataFrame:
+def activity_features(spark: SparkSession, base: str, width: str = "5 minutes",
+                      where: Column | None = None) -> DataFrame:
     """Per non-empty five-minute bucket: count, users, sources, error and after-hours share."""
-    ev = tables.timed_events(spark, base)
+    ev = tables.timed_events(spark, base, where)
     err, late = _features(ev)
     user = F.when(F.col("user") != "", F.col("user"))
     return (ev.groupBy(F.window("ts", width).start.alias("bucket_start"))

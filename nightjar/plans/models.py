@@ -51,8 +51,9 @@ def activity_anomalies(spark: SparkSession, base: str, as_of: str = AS_OF,
     from nightjar.plans.events import activity_features
 
     t = F.to_timestamp(F.lit(as_of))
-    buckets = activity_features(spark, base).filter(
-        (F.col("bucket_start") >= t - F.expr("INTERVAL 24 HOURS")) & (F.col("bucket_start") < t))
+    start = t - F.expr("INTERVAL 24 HOURS")
+    buckets = activity_features(spark, base, where=F.col("ts") >= start).filter(
+        (F.col("bucket_start") >= start) & (F.col("bucket_start") < t))
     total = buckets.agg(F.sum("events")).first()[0] or 0
     if total < min_events:
         return spark.createDataFrame(

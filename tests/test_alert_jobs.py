@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from nightjar.ml.classify import classify_threats, event_features, fit_threat_classifier
-from nightjar.plans import detect, models
+from nightjar.plans import detect, events, models
 from nightjar.sources import sinks
 
 COLUMNS = """event_id string, ts timestamp, received_at timestamp, host string, source string,
@@ -42,22 +42,31 @@ def test_detector_runs_store_each_alert_once(spark, tmp_path, caplog):
     assert "behavior_detector" in caplog.text
 
 
+def test_threat_patterns_look_back_from_a_given_time(spark, tmp_path):
+    rows = [event(i, "login_failed", minute=i) for i in range(6)] + [event(6, "admin_action", minute=-5)]
+    base = write(spark, tmp_path, rows)
+    found = events.threat_patterns(spark, base, "2024-03-01 12:05:00")
+    assert sorted((r.pattern, r.matched, r.overall_score) for r in found.collect()) == [
+        ("BRUTE_FORCE", 6, 85), ("PRIVILEGE_ESCALATION", 1, 85)]
+    assert events.threat_patterns(spark, base, "2024-03-01 12:10:01").count() == 0
+
+
 def test_verdicts_learn_from_labels_and_cover_events_without_id(spark):
     rows = [event(i, "port_scan" if i % 2 else "file_access") for i in range(60)]
     rows += [event(60, "port_scan", event_id=None),
              event(61, data='{"process": {"name": "mimikatz.exe"}}', event_id=None)]
-    events = spark.createDataFrame(rows, COLUMNS)
+    table = spark.createDataFrame(rows, COLUMNS)
     labels = spark.createDataFrame([(f"e{i}", i % 2 == 1) for i in range(40)],
                                    "event_id string, is_threat boolean")
-    found = {r.event_id or r.detections: r for r in models.fuse(events, labels).collect()}
+    found = {r.event_id or r.detections: r for r in models.fuse(table, labels).collect()}
     assert len(found) == 62
     assert found["e41"].threat_probability > 0.7 > 0.3 > found["e42"].threat_probability
     assert (found[0].severity, found[0].is_threat) == ("medium", True)
     assert (found[2].severity, found[2].is_threat) == ("high", True)
     assert (found["e42"].severity, found["e42"].is_threat) == ("low", False)
-    one_class = models.fuse(events, labels.where("is_threat"))
+    one_class = models.fuse(table, labels.where("is_threat"))
     assert {r.threat_probability for r in one_class.collect()} == {1.0}
-    assert {r.threat_probability for r in models.fuse(events, labels.limit(0)).collect()} == {0.0}
+    assert {r.threat_probability for r in models.fuse(table, labels.limit(0)).collect()} == {0.0}
 
 
 def test_classifier_takes_many_sources(spark):
