@@ -404,7 +404,8 @@ def plan_actions(alerts: DataFrame, brute_sources: DataFrame, expiry_s: int = 36
 
 
 def plan_responses(spark: SparkSession, base: str) -> DataFrame:
-    alerts = events.alerts_from_events(tables.events(spark, base))
+    # Repeated events plan the same actions, which are made distinct at the end.
+    alerts = events.alerts_from_events(tables.read(spark, base, "sec_events"))
     sources = events.brute_force_alerts(spark, base).select("source_ip").distinct()
     return plan_actions(alerts, sources)
 
