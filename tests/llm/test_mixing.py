@@ -26,6 +26,21 @@ def test_cells_meet_all_margins(spark):
         assert sum(w for (_, g), w in kept.items() if g == lang) / total == pytest.approx(own)
 
 
+def test_rare_value_does_not_set_the_size(spark):
+    rows = [("a", "en", 600_000), ("a", "de", 100_000), ("b", "en", 200_000), ("b", "de", 99_990),
+            (None, "en", 10)]
+    counted = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    chance = {(c.source, c.lang): c.probability
+              for c in rake(counted, {"source": 0.5, "lang": 0.8}, share=0.4).collect()}
+    assert chance[None, "en"] == pytest.approx(1)
+    kept = {(s, g): n * chance[s, g] for s, g, n in rows}
+    assert sum(kept.values()) >= 399_999
+    a, b = (sum(n for (s, _), n in kept.items() if s == x) for x in "ab")
+    assert a / b == pytest.approx((700_000 / 299_990) ** 0.5, rel=1e-4)
+    en, de = (sum(n for (_, g), n in kept.items() if g == x) for x in ("en", "de"))
+    assert en / de == pytest.approx((800_010 / 199_990) ** 0.8, rel=1e-4)
+
+
 def test_sample_follows_probabilities(spark):
     docs = spark.range(40_000).selectExpr(
         "id as doc_id", "if(id % 4 = 0, 'rare', 'common') as source", "10L as tokens",
