@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightjar.llm.scratch import Scratch, sent_if_small
 from nightjar.llm.text import NOT_SPACE, documents, let, words
 
 #: Hash buckets of the two multinomials. Their log ratios, one double each, go to every task.
@@ -19,6 +20,8 @@ BUCKETS = 1 << 14
 MIN_SCORE = -0.1
 #: Trusted documents to learn from, at most. Raw shares are counted on all documents.
 TRUSTED = 20_000
+#: Passages by which near copies of a text are counted.
+PASSAGES = 5
 SYMBOLS = "#*$%&|<>"
 
 
@@ -72,21 +75,73 @@ def surface(docs: DataFrame, text: str = "text") -> DataFrame:
                     | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
 
 
+def passages(text: Column) -> Column:
+    """The PASSAGES least hashes of a text's four-word runs; near copies share most of them.
+
+    A text of fewer words has its own hash.
+    """
+    def joined(hashes: Column, apart: int) -> Column:
+        return F.zip_with(
+            F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - apart, F.lit(0))),
+            F.slice(hashes, F.lit(1 + apart), F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+
+    runs = let(words(text), lambda w: let(joined(w, 1), lambda pairs: joined(pairs, 2)))
+    least = F.array_distinct(F.slice(F.sort_array(runs), 1, PASSAGES))
+    return let(least, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.xxhash64(text))))
+
+
+def copies(docs: DataFrame, text: str) -> DataFrame:
+    """``__text, __copies, __good_copies`` of every text that has copies or near copies.
+
+    ``__text`` is the text's hash. The counts are medians over its passages of the documents,
+    and of the trusted ones (``__trusted`` is not null), that share the passage. So one passage
+    that many unlike texts share makes none of them a copy.
+    """
+    scratch = Scratch(docs.sparkSession, "quality")
+    texts = scratch.keep(
+        docs.select(F.xxhash64(text).alias("__text"), "__trusted",
+                    passages(F.col(text)).alias("passages"))
+        .groupBy("__text").agg(F.count("*").alias("n"), F.count("__trusted").alias("good"),
+                               F.first("passages").alias("passages")))
+    spread = texts.select("__text", "n", "good", F.explode("passages").alias("passage"))
+    shared = scratch.keep(spread.groupBy("passage").agg(
+        F.sum("n").alias("all_n"), F.sum("good").alias("all_good")).where("all_n > 1"))
+
+    def median(counts: str) -> Column:
+        return F.element_at(F.sort_array(counts), F.expr("int((size(passages) + 1) div 2)"))
+
+    return scratch.keep(
+        spread.join(sent_if_small(shared), "passage", "left")
+        .groupBy("__text").agg(
+            F.collect_list(F.coalesce("all_n", "n")).alias("passages"),
+            F.collect_list(F.coalesce("all_good", "good")).alias("goods"))
+        .select("__text", median("passages").alias("__copies"),
+                median("goods").alias("__good_copies"))
+        .where("__copies > 1"))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text") -> DataFrame:
     """One row with an array: for each bucket the log of its trusted over its raw share.
 
     ``trusted`` lists the doc_id of trusted documents; repeats and nulls do no harm. Of more
     than TRUSTED, those with the lowest hashes count. The raw counts cover all documents; all
-    are smoothed by one. Without any trusted text all ratios are 0, so that no document is
-    judged by it.
+    are smoothed by one. A group of copies or near copies weighs as much as a single text on
+    either side, so that clean text is not taken for raw because it is repeated. Without any
+    trusted text all ratios are 0, so that no document is judged by it.
     """
     ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
            .withColumn("__trusted", F.lit(1)))
+    marked = docs.select("doc_id", text).join(F.broadcast(ids), "doc_id", "left")
+    one_of = 1 / F.coalesce("__copies", F.lit(1))
+    one_of_good = F.when(F.col("__trusted").isNotNull(),
+                         1 / F.greatest(F.coalesce("__good_copies", F.lit(1)), F.lit(1)))
     counted = (
-        docs.join(F.broadcast(ids), "doc_id", "left")
-        .select("__trusted", F.explode(ngram_buckets(words(F.col(text)))).alias("bucket"))
-        .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("__trusted").alias("good")))
+        marked.withColumn("__text", F.xxhash64(text))
+        .join(sent_if_small(copies(marked, text)), "__text", "left")
+        .select(one_of.alias("raw"), F.coalesce(one_of_good, F.lit(0.0)).alias("good"),
+                F.explode(ngram_buckets(words(F.col(text)))).alias("bucket"))
+        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
     table = F.map_from_entries(F.collect_list(F.struct("bucket", F.struct("raw", "good"))))
     one = counted.agg(table.alias("t"), F.sum("raw").alias("raw"), F.sum("good").alias("good"))
 

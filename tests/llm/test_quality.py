@@ -1,6 +1,7 @@
 """Quality counts and scores against plain Python. Odd and junk texts are made up for the test."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -56,6 +57,21 @@ def test_no_trusted_text_rejects_nothing_by_score(spark):
     assert row.kept and row.score == 0
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_many_unlabelled_copies_of_clean_text_are_kept(spark, edited):
+    rng = random.Random(1)
+
+    def text():
+        return " ".join(f"w{rng.randrange(20)}" for _ in range(400))
+
+    rows = [(i, text()) for i in range(600)]
+    clean = text()
+    rows += [(1000 + i, f"{clean} copy {i}" if edited else clean) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = judge(docs, docs.where("doc_id < 300").select("doc_id"))
+    assert judged.where("doc_id >= 1000 and kept").count() == 2000
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert judge(empty, empty.select("doc_id")).count() == 0
