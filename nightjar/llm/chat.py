@@ -10,7 +10,7 @@ a conversation therefore grow with the square of its turns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nightjar.llm.text import let
@@ -36,6 +36,12 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def by_conversation(rows: DataFrame) -> GroupedData:
+    """Rows grouped by conversation; each row without a conv_id is one of its own."""
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    return rows.withColumn("__alone", alone).groupBy("conv_id", "__alone")
+
+
 def examples(turns: DataFrame) -> DataFrame:
     """Expand conversations (``conv_id, turn, role, text``) into training examples.
 
@@ -44,14 +50,14 @@ def examples(turns: DataFrame) -> DataFrame:
     conversation without one, give a last example with nothing to train on.
 
     Turns with the same number are ordered by role and text, and repeated rows stay. Null
-    roles and texts are empty. Rows without a conv_id form one conversation.
+    roles and texts are empty. Each row without a conv_id is a conversation of its own.
     """
     role = F.coalesce("role", F.lit(""))
     body = escape(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(TURN), F.replace(escape(role), F.lit("\n"), F.lit(ENTITIES["\n"])),
                     F.lit("\n"))
     row = F.struct("turn", role.alias("role"), body.alias("body"), head.alias("head"))
-    talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    talks = by_conversation(turns).agg(F.sort_array(F.collect_list(row)).alias("turns"))
     last = F.size("turns") - 1
     replies = F.filter(F.sequence(F.lit(0), last), lambda i: F.get("turns", i)["role"] == TRAINED)
     ends = let(replies, lambda r: F.when(F.array_contains(r, last), r)
@@ -88,7 +94,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     loss = F.array_join(F.transform("replies", lambda r: r["reply"]), "")
     return (
-        formatted.groupBy("conv_id").agg(
+        by_conversation(formatted).agg(
             F.max_by("text", "example").alias("whole"),
             F.sort_array(F.collect_list(F.struct("example", reply.alias("reply"))))
             .alias("replies"))

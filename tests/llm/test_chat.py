@@ -57,3 +57,13 @@ def test_repeated_rows_stay_and_empty_table(spark):
                                   "conv_id long, turn long, role string, text string")
     assert read_back(examples(twice)).first().n_turns == 2
     assert examples(twice.limit(0)).count() == 0
+
+
+def test_rows_without_a_conversation_stand_alone(spark):
+    rows = [(None, i, "assistant", f"reply {i}") for i in range(50)]
+    made = examples(spark.createDataFrame(rows, "conv_id long, turn long, role string, "
+                                                "text string"))
+    assert sorted(r.text for r in made.collect()) == sorted(
+        f"{TURN}assistant\nreply {i}{END}" for i in range(50))
+    assert {r.loss_sha256 for r in read_back(made).collect()} == {
+        digest(f"reply {i}") for i in range(50)}
