@@ -29,8 +29,10 @@ from nightjar.llm.text import documents, short_batches
 
 LONGEST = 5
 LEAST = 100
-#: Bytes of text that a task counts at once.
-PORTION = 8_000_000
+#: Words that a task counts at once. Until then it holds them as numbers.
+PORTION = 6_000_000
+#: Bytes of text that are cut into words at once.
+CHUNK = 1_000_000
 #: Bits of the map of frequent phrases that every task receives: 16 MB.
 BITS = 1 << 27
 BITMAP = 1 << 15
@@ -64,7 +66,7 @@ class Stripes:
     """Counts phrases of ``size`` words of a portion of text into stripes.
 
     ``frequent`` is the bitmap of frequent phrases one word shorter, ``hot`` the set of (lang,
-    prefix) whose stripes are split. ``portion`` is the portion's least size in bytes.
+    prefix) whose stripes are split. ``portion`` is the portion's least size in words.
     """
 
     def __init__(self, size: int, frequent: np.ndarray | None, hot: set[tuple[str, bytes]],
@@ -85,11 +87,8 @@ class Stripes:
             inside &= (known[:-1] & known[1:]).astype(bool)
         return np.flatnonzero(inside)
 
-    def count(self, lang: str, texts: list[bytes]) -> pa.RecordBatch:
-        words = BREAK.join(texts).translate(FOLD).replace(BREAK, b" \xff ").split()
-        number = defaultdict(count().__next__, {})
-        number[BREAK]
-        ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    def count(self, lang: str, number: dict[bytes, int], ids: np.ndarray) -> pa.RecordBatch:
+        """The stripes of a text given as numbers of its words."""
         vocabulary, n_words = list(number), len(number)
         hashes = np.fromiter(map(word_hash, vocabulary), np.uint64, n_words)
         start = self.starts(lang, ids, hashes)
@@ -97,13 +96,15 @@ class Stripes:
         # Equal phrases get equal codes; those of one prefix are neighbours in their order.
         prefix = np.zeros(len(start), np.int64)
         for i in range(self.size - 1):
-            prefix = np.unique(prefix * n_words + ids[start + i], return_inverse=True)[1]
+            prefix = prefix * n_words + ids[start + i]
+            prefix = np.unique(prefix, return_inverse=True)[1] if i else prefix
         code, first, n = np.unique(prefix * n_words + ids[start + self.size - 1],
                                    return_index=True, return_counts=True)
         first, prefix = start[first], code // n_words
         following = ids[first + self.size - 1]
         begins = np.flatnonzero(np.r_[True, prefix[1:] != prefix[:-1]][:len(prefix)])
-        names = [b" ".join(words[i:i + self.size - 1]) for i in first[begins].tolist()]
+        names = [b" ".join([vocabulary[w] for w in ids[i:i + self.size - 1]])
+                 for i in first[begins].tolist()]
         split = np.repeat([(lang, name) in self.hot for name in names],
                           np.diff(np.r_[begins, len(prefix)])).astype(bool)
         part = np.where(split, (hashes[following] % np.uint64(SPLIT)).astype(np.int64), 0)
@@ -123,15 +124,37 @@ class Stripes:
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stripes of each portion of ``lang, text``, counted by language."""
-        texts, held = defaultdict(list), 0
+        texts, size = defaultdict(list), 0
+        words, held = defaultdict(Words), 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 texts[lang].append(text := text.as_py())
-                held += len(text)
+                size += len(text)
+                if size >= min(CHUNK, self.portion):
+                    held += sum(words[own].add(texts[own]) for own in texts)
+                    texts, size = defaultdict(list), 0
                 if held >= self.portion:
-                    yield from map(self.count, texts, texts.values())
-                    texts, held = defaultdict(list), 0
-        yield from map(self.count, texts, texts.values())
+                    yield from (self.count(own, *words[own].taken()) for own in list(words))
+                    words, held = defaultdict(Words), 0
+        for own in texts:
+            words[own].add(texts[own])
+        yield from (self.count(own, *words[own].taken()) for own in list(words))
+
+
+class Words:
+    """Texts as numbers of their words, in the order in which these first came; 0 is a break."""
+
+    def __init__(self) -> None:
+        self.number = defaultdict(count().__next__)
+        self.ids = [np.array([self.number[BREAK]], np.int32)]
+
+    def add(self, texts: list[bytes]) -> int:
+        words = BREAK.join([b"", *texts]).translate(FOLD).replace(BREAK, b" \xff ").split()
+        self.ids.append(np.fromiter(map(self.number.__getitem__, words), np.int32, len(words)))
+        return len(words)
+
+    def taken(self) -> tuple[dict[bytes, int], np.ndarray]:
+        return self.number, np.concatenate(self.ids)
 
 
 def merged(stripes: DataFrame, least: int) -> DataFrame:

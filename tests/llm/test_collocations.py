@@ -44,7 +44,7 @@ def made_up_rows():
     return rows + [(None, None, "en"), (1, "", "fr"), (2, " \t.", "fr"), (3, "go " * 30_000, "en")] * 2
 
 
-@pytest.mark.parametrize("portion, hot", [(collocations.PORTION, collocations.HOT), (500, 10**6)])
+@pytest.mark.parametrize("portion, hot", [(collocations.PORTION, collocations.HOT), (50, 10**6)])
 def test_equals_direct_count(spark, monkeypatch, portion, hot):
     monkeypatch.setattr(collocations, "PORTION", portion)
     monkeypatch.setattr(collocations, "HOT", hot)
