@@ -6,7 +6,7 @@ Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it.
+
+    A column used twice inside an expression is written out, and computed, twice; nested uses
+    multiply. The variable of a lambda is not.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def norm(c: str | Column) -> Column:
     """Lower-cased text without surrounding spaces (types and severities arrive dirty)."""
     return F.lower(F.trim(col(c)))

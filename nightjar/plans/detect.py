@@ -3,7 +3,6 @@ rule matching, finding roll-up, indicator matching, responses, archives and topi
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Mapping
 from functools import reduce
@@ -14,8 +13,10 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.functions.columns import norm, severity_of_rank, severity_rank, short_hash
 from nightjar.operators import rules
-from nightjar.plans import events
+from nightjar.plans import canonical, events
 from nightjar.plans.events import BRUTE_FORCE_FREQUENCY_SQL
+from nightjar.session import table_dir
+from nightjar.sources import sinks
 
 # ---------------------------------------------------------------- rule packs
 
@@ -253,15 +254,11 @@ def run_detectors(spark: SparkSession, base: str, enabled: Mapping[str, bool] =
     The alerts are also added to the alert table at ``path``, or in the work folder, unless
     an earlier run stored them already.
     """
-    from nightjar.session import work_dir
-    from nightjar.sources import sinks
-
-    work_dir(spark)
     wanted = [name for name, on in enabled.items() if on]
     unknown = [name for name in wanted if name not in DETECTORS]
     if unknown:
         logging.getLogger(__name__).warning("no such detector: %s", ", ".join(unknown))
-    path = path or archive_path(spark, base, "detector_alerts")
+    path = path or table_dir(spark, base, "detector_alerts")
     columns = """detector string, threat_type string, rule_name string, severity string,
         severity_level int, description string, ts timestamp, event_id string,
         event_source string, event_type string, raw_event string"""
@@ -364,13 +361,22 @@ def merge_feed(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_indicator_feed(spark: SparkSession, base: str, split_at: str = "2024-03-01 00:00:00",
-                         store: str | None = None) -> DataFrame:
+                         path: str | None = None) -> DataFrame:
+    """Merge entries added from ``split_at`` on into the current feed and store the result.
+
+    The current feed is the one stored at ``path``, or in the work folder, by the last run; the
+    first run starts from the older entries.
+    """
+    path = path or table_dir(spark, base, "indicator_feed")
     feed = tables.read(spark, base, "intel_indicators").select(
         "indicator", "kind", "feed", "severity", "added_at")
     cut = F.to_timestamp(F.lit(split_at))
-    merged = merge_feed(feed.filter(F.col("added_at") < cut), feed.filter(F.col("added_at") >= cut))
-    if store:
-        merged.checkpoint().write.mode("overwrite").parquet(store)
+    current = sinks.stored(spark, path)
+    if current is None:
+        current = feed.filter(F.col("added_at") < cut)
+    # Written out first, as the plan reads the files that are about to be replaced.
+    merged = merge_feed(current, feed.filter(F.col("added_at") >= cut)).checkpoint()
+    merged.write.mode("overwrite").parquet(path)
     return merged
 
 
@@ -410,23 +416,9 @@ def plan_responses(spark: SparkSession, base: str) -> DataFrame:
     return plan_actions(alerts, sources)
 
 
-def archive_path(spark: SparkSession, base: str, name: str) -> str:
-    """A stable folder per input location, so a rerun replaces what the last run wrote."""
-    from nightjar.session import work_dir
-
-    tag = hashlib.sha1(base.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/{name}/{tag}"
-
-
 def archive_events_daily(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Archive distinct raw events by UTC day; returns per-day counts of the stored rows."""
-    from nightjar.sources import sinks
-
-    path = path or archive_path(spark, base, "event_archive")
-    ev = tables.events(spark, base)
-    out = ev.withColumn("day", F.to_date("ts"))
-    (sinks.clustered(out, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day").parquet(path))
+    path = events.archive_events(spark, base, path)
     stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
     late = F.unix_micros("received_at") - F.unix_micros("ts") > 3_600_000_000
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("events"),
@@ -441,53 +433,27 @@ from (select distinct * from sec_events) group by 1
 
 
 def unify(spark: SparkSession, base: str) -> DataFrame:
-    from nightjar.plans.windows import normalize_records
-    from nightjar.sources import logs as logparse
-
-    ev = tables.events(spark, base)
-    raw_ev = F.to_json(F.struct(*[F.col(c) for c in ev.columns]))
-    a = ev.select(F.coalesce("event_id", short_hash(raw_ev, "evt_")).alias("event_id"), "ts", "host",
-                  "source", norm("event_type").alias("event_type"), norm("severity").alias("severity"),
-                  F.lit(None).cast("string").alias("log_level"), "user", "source_ip", "message",
-                  raw_ev.alias("raw"))
-    wr = tables.windows_records(spark, base)
-    raw_wr = F.to_json(F.struct(*[F.col(c) for c in wr.columns]))
-    wn = normalize_records(wr.withColumn("raw", raw_wr))
-    b = wn.select(short_hash(F.concat_ws("|", "host", "channel", F.col("record_number").cast("string")),
-                             "win_").alias("event_id"), "ts", "host",
-                  F.concat(F.lit("windows_"), F.lower("channel")).alias("source"),
-                  F.col("event_code").cast("string").alias("event_type"), "severity",
-                  F.col("level").alias("log_level"), "user",
-                  F.get_json_object("data", "$.ip").alias("source_ip"), "message", "raw")
-    lines = tables.read(spark, base, "log_lines")
-    sl = logparse.ingest_syslog(lines, 2024).filter(F.col("format") == "RFC3164")
-    sl = sl.join(lines.select("line_no", "line"), "line_no")
-    c = sl.select(short_hash(F.col("line_no").cast("string"), "log_").alias("event_id"), "ts", "host",
-                  F.lit("linux").alias("source"), F.lit("system").alias("event_type"),
-                  F.lit("low").alias("severity"), F.lit("info").alias("log_level"),
-                  F.lit(None).cast("string").alias("user"), F.lit(None).cast("string").alias("source_ip"),
-                  "message", F.col("line").alias("raw"))
-    return a.unionByName(b).unionByName(c)
-
-
-def unify_events(spark: SparkSession, base: str, path: str | None = None,
-                 store: bool = False) -> DataFrame:
-    """The canonical event table; ``store`` writes it partitioned by event date."""
-    out = unify(spark, base)
-    if store or path:
-        from nightjar.sources import sinks
-
-        sinks.write_time_partitioned(out, path or archive_path(spark, base, "unified_events"),
-                                     "ts", "day")
-    return out
+    found = [canonical.from_events(tables.events(spark, base)),
+             canonical.from_windows_records(tables.windows_records(spark, base)),
+             canonical.from_log_lines(tables.read(spark, base, "log_lines"))]
+    return reduce(DataFrame.unionByName, found).drop("row_key")
+
+
+def unify_events(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The canonical event table, also stored by event date at ``path`` or in the work folder.
+
+    A rerun replaces the same days.
+    """
+    path = path or table_dir(spark, base, "unified_events")
+    sinks.write_time_partitioned(unify(spark, base), path, "ts", "day")
+    return spark.read.parquet(path).drop("day")
 
 
 def publish_topics(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Alerts, network records and planned block and quarantine actions as topic records."""
     from nightjar.plans import network
-    from nightjar.sources import sinks
 
-    alerts = events.promote_events(spark, base)
+    alerts = events.severe_alerts(spark, base)
     net = network.ingest_packets(spark, base)
     actions = plan_responses(spark, base)
     topic_of = F.when(F.col("action") == "block_ip", "block").when(

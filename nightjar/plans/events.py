@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar import tables
 from nightjar.functions.columns import json_number, json_text, micros, norm, short_hash
 from nightjar.operators import cases, correlate, rules
 from nightjar.operators.windows import own_rows, sliced_window, with_time_slices
+from nightjar.session import table_dir
+from nightjar.sources import sinks
 
 MINUTE_US = 60_000_000
 AS_OF = "2024-03-31 00:00:00"
@@ -400,16 +402,37 @@ def alerts_from_events(ev: DataFrame) -> DataFrame:
                       "event_id", "source_ip", "host", "source"))
 
 
-def promote_events(spark: SparkSession, base: str, store: bool = False) -> DataFrame:
-    """Alerts for distinct high and critical events; ``store`` appends them to the alert table."""
-    alerts = alerts_from_events(tables.events(spark, base, norm("severity").isin("high", "critical")))
-    out = alerts.select("alert_id", "ts", "rule_name", "severity", "status")
-    if store:
-        from nightjar.sources import sinks
-        from nightjar.session import work_dir
+def severe_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """One alert for each distinct high or critical event."""
+    severe = tables.events(spark, base, norm("severity").isin("high", "critical"))
+    return alerts_from_events(severe).select("alert_id", "ts", "rule_name", "severity", "status")
 
-        sinks.append_table(out, f"{work_dir(spark)}/alerts")
-    return out
+
+def archive_events(spark: SparkSession, base: str, path: str | None = None) -> str:
+    """Store the distinct raw events by UTC day; a rerun replaces the same days."""
+    path = path or table_dir(spark, base, "event_archive")
+    days = tables.events(spark, base).withColumn("day", F.to_date("ts"))
+    (sinks.clustered(days, "day").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return path
+
+
+def promote_events(spark: SparkSession, base: str, path: str | None = None,
+                   archive: str | None = None) -> DataFrame:
+    """Alerts for distinct high and critical events.
+
+    They are added to the alert table, unless an earlier run stored them, and all events are
+    archived by day; both tables lie in the work folder unless paths are given. Alerts without
+    an id can be equal, so the n-th of equal alerts is told from the others by its number.
+    """
+    archive_events(spark, base, archive)
+    alerts = severe_alerts(spark, base)
+    text = F.to_json(F.struct(*alerts.columns), {"ignoreNullFields": "false"})
+    copies = Window.partitionBy("alert_key").orderBy("alert_key")
+    keyed = (alerts.withColumn("alert_key", F.sha2(text, 256))
+             .withColumn("copy", F.row_number().over(copies)).withColumn("day", F.to_date("ts")))
+    sinks.append_new(keyed, path or table_dir(spark, base, "alerts"), ["alert_key", "copy"], "day")
+    return alerts
 
 
 PROMOTE_EVENTS_SQL = """
@@ -588,18 +611,25 @@ select * from n where silent_until - silent_from > interval 300 second
 
 
 def apply_retention(spark: SparkSession, base: str, days: int = 30, as_of: str = AS_OF,
-                    store: bool = False) -> DataFrame:
-    """Every row with an ``expired`` flag; ``store`` rewrites the kept rows as the table."""
-    ev = tables.read(spark, base, "sec_events")
+                    path: str | None = None) -> DataFrame:
+    """Every event with an ``expired`` flag; expired ones are removed from the stored table.
+
+    That is the archive at ``path``, or a table of its own in the work folder, filled first if it
+    doesn't exist. Only days that hold expired rows are written again.
+    """
     cutoff = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {days} DAYS")
-    flagged = ev.withColumn("expired", F.coalesce(F.col("ts") < cutoff, F.lit(False)))
-    if store:
-        from nightjar.sources import sinks
-        from nightjar.session import run_dir
-
-        sinks.write_time_partitioned(flagged.filter(~F.col("expired")).drop("expired"),
-                                     run_dir(spark, "retained_events"), "ts", "day")
-    return flagged.select("event_id", "ts", "expired")
+    expired = F.coalesce(F.col("ts") < cutoff, F.lit(False))
+    path = path or table_dir(spark, base, "retained_events")
+    if sinks.stored(spark, path) is None:
+        archive_events(spark, base, path)
+    table = spark.read.parquet(path)
+    old_days = [day for day, in table.where(expired).select("day").distinct().collect()]
+    kept = table.where(F.col("day").isin(old_days) & ~expired).checkpoint()
+    for day in old_days:
+        kept.where(F.col("day") == F.lit(day)).drop("day").write.mode("overwrite").parquet(
+            f"{path}/day={day}")
+    return tables.read(spark, base, "sec_events").select(
+        "event_id", "ts", expired.alias("expired"))
 
 
 APPLY_RETENTION_SQL = """

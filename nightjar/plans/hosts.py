@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar import tables
-from nightjar.operators import correlate, rules
+from nightjar.operators import cases, correlate, rules
 from nightjar.operators.snapshots import snapshot_diff
 
 
@@ -524,3 +524,22 @@ select m.host, m.ts, m.alert_type, m.mount, m.value,
        when m.alert_type = 'HIGH_MEMORY_USAGE' then coalesce(tm.names, []) else []::varchar[] end as top_processes
 from m left join tc on tc.host = m.host and tc.ts = m.snap_ts left join tm on tm.host = m.host and tm.ts = m.snap_ts
 """
+
+
+def weak_ssh_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Weak key exchanges and ciphers that each host's SSH server offered in its latest scan."""
+    offered = tables.read(spark, base, "ssh_algorithms").withColumn("algorithm", F.lower("algorithm"))
+    latest = offered.groupBy("host").agg(F.max("ts").alias("ts"))
+    found = cases.weak_ssh_findings(offered.join(latest, ["host", "ts"]))
+    return found.join(latest, "host").select("host", "ts", "finding", "severity", "algorithms")
+
+
+WEAK_SSH_FINDINGS_SQL = """
+with a as (select host, ts, kind, lower(algorithm) as algorithm from ssh_algorithms
+           qualify ts = max(ts) over (partition by host))
+select host, ts, case kind when 'kex' then 'weak_key_exchange' else 'weak_cipher' end as finding,
+  'medium' as severity, list_sort(list(distinct algorithm)) as algorithms
+from a where (kind = 'kex' and regexp_matches(algorithm, 'sha1|md5'))
+  or (kind = 'cipher' and regexp_matches(algorithm, '3des|arcfour'))
+group by host, ts, kind
+"""

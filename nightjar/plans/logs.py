@@ -7,18 +7,31 @@ from pyspark.sql import functions as F
 
 from nightjar import tables
 from nightjar.operators import rules
-from nightjar.sources import logs
+from nightjar.session import table_dir
+from nightjar.sources import logs, sinks
+from nightjar.streaming.jobs import read_table_stream, start
 
 YEAR = 2024
+# The files that hold event envelopes received over HTTP end in this name.
+ENVELOPES = "envelopes.jsonl"
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return tables.read(spark, base, "log_lines")
 
 
-def read_log_files(spark: SparkSession, base: str) -> DataFrame:
-    """Non-blank lines, stripped, with their source file."""
-    return logs.nonblank_lines(_lines(spark, base)).select("source", "line_no", "line")
+def read_log_files(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Non-blank lines, stripped, with their source file.
+
+    Each run reads only files of the export that no earlier run has read, and adds their lines
+    to the table at ``path``, or in the work folder. The table is returned, so all runs together
+    equal one run over everything.
+    """
+    root = path or table_dir(spark, base, "log_line_table")
+    lines = logs.nonblank_lines(read_table_stream(spark, base, "log_lines")).select(
+        "source", "line_no", "line")
+    start(lines, f"{root}/lines", f"{root}/progress").awaitTermination()
+    return spark.read.schema(lines.schema).parquet(f"{root}/lines")
 
 
 READ_LOG_FILES_SQL = r"""
@@ -106,22 +119,21 @@ def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def envelope_lines(spark: SparkSession, base: str) -> DataFrame:
-    return _lines(spark, base).filter(F.col("file_path").endswith("envelopes.jsonl"))
+    return _lines(spark, base).filter(F.col("file_path").endswith(ENVELOPES))
+
 
+def ingest_envelopes(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Valid envelopes as events.
 
-def ingest_envelopes(spark: SparkSession, base: str, store: bool = False) -> DataFrame:
-    """Valid envelopes as events; ``store`` also writes events and the dead letters."""
+    They are also added to the table ``events`` at ``path``, or in the work folder, and rejected
+    lines with their reason to ``dead_letters`` beside it, each line once over all runs.
+    """
     parsed = logs.ingest_envelopes(envelope_lines(spark, base))
-    valid = parsed.filter(F.col("reject_reason").isNull()).select(
+    root = path or table_dir(spark, base, "envelopes")
+    sinks.write_with_dead_letters(parsed, f"{root}/events", f"{root}/dead_letters", ["line_no"])
+    return parsed.filter(F.col("reject_reason").isNull()).select(
         "line_no", "event_id", "ts", "source", "event_type", "severity", "user",
         "source_ip", "pid", "message")
-    if store:
-        from nightjar.session import run_dir
-        from nightjar.sources import sinks
-
-        root = run_dir(spark, "envelopes")
-        sinks.write_with_dead_letters(parsed, f"{root}/events", f"{root}/dead_letters")
-    return valid
 
 
 def envelope_rejects(spark: SparkSession, base: str) -> DataFrame:

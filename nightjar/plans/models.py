@@ -15,7 +15,7 @@ from nightjar.ml.density import density_noise
 from nightjar.functions.columns import norm, severity_rank
 from nightjar.operators import correlate, rules
 from nightjar.plans import detect
-from nightjar.session import work_dir
+from nightjar.session import table_dir, work_dir
 
 HOST_FEATURES = ["cpu_percent", "memory_percent", "process_count", "handle_count", "thread_count"]
 PACKET_FEATURES = ["length", "ttl", "src_port", "dst_port"]
@@ -32,13 +32,18 @@ def host_forest(samples: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def host_anomaly_forest(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
-    """Isolation forest over host samples; ``model_path`` saves it for a scoring job."""
+    """Isolation forest over host samples.
+
+    The model is saved at ``model_path``, or in the work folder, for :func:`score_host_samples`.
+    """
+    model_path = model_path or table_dir(spark, base, "host_forest")
     return host_forest(tables.host_samples(spark, base), model_path).select(
         "host", "ts", "score", "anomaly")
 
 
-def score_host_samples(spark: SparkSession, base: str, model_path: str) -> DataFrame:
-    """Score host samples with a saved forest (the separate scoring job)."""
+def score_host_samples(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Score host samples with the forest that :func:`host_anomaly_forest` saved."""
+    model_path = model_path or table_dir(spark, base, "host_forest")
     model = forest.ForestModel.load(spark, model_path)
     scored = forest.score(tables.host_samples(spark, base), model)
     flagged, _ = forest.flag(scored, 0.1, model)

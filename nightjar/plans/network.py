@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from nightjar import tables
 from nightjar.functions.columns import ipv4_to_long, is_ipv6
 from nightjar.operators import correlate, rules
-from nightjar.sources.sinks import stored
+from nightjar.session import table_dir
+from nightjar.sources.sinks import append_new
 
 
 def ingest_packets(spark: SparkSession, base: str) -> DataFrame:
@@ -351,20 +352,16 @@ SENSITIVE_PORTS = [22, 23, 445, 3389]
 def traffic_risk(spark: SparkSession, base: str, watchlist_path: str | None = None) -> DataFrame:
     """30 for a sensitive local port plus 50 for a watchlisted remote address.
 
-    The watchlist is refreshed from failed-login scores first; with ``watchlist_path``
-    the merged list is stored for the next run.
+    The watchlist is refreshed from failed-login scores first and stored for the next run, at
+    ``watchlist_path`` or in the work folder.
     """
     from nightjar.plans.events import failed_login_scores
 
     scores = failed_login_scores(tables.events(spark, base))
     new = scores.filter("watch").select(F.col("source_ip").alias("remote_ip")).distinct()
-    watch = new
-    if watchlist_path:
-        current = stored(spark, watchlist_path)
-        if current is not None:
-            watch = current.select("remote_ip").unionByName(new).distinct()
-        watch = watch.checkpoint()
-        watch.write.mode("overwrite").parquet(watchlist_path)
+    watchlist_path = watchlist_path or table_dir(spark, base, "watchlist")
+    append_new(new, watchlist_path, ["remote_ip"])
+    watch = spark.read.schema(new.schema).parquet(watchlist_path)
     watch = watch.withColumn("_watched", F.lit(True))
     conns = tables.read(spark, base, "connections").filter(F.col("remote_ip").isNotNull())
     joined = conns.join(watch, "remote_ip", "left")

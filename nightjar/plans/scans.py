@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from nightjar import tables
 from nightjar.functions.columns import first_label
+from nightjar.session import table_dir
+from nightjar.sources import sinks
 
 # Service names of well-known ports, used when the banner names none.
 WELL_KNOWN_PORTS = {21: "ftp", 22: "ssh", 23: "telnet", 25: "smtp", 53: "dns", 80: "http",
@@ -214,16 +216,14 @@ from ({MATCH_VULN_VERSIONS_SQL}) where lower(severity) = 'critical' group by sca
 
 
 def ingest_scan_results(spark: SparkSession, base: str, archive: str | None = None) -> DataFrame:
-    """Scan rows normalised; with ``archive`` they replace earlier rows of the same scan."""
+    """Scan rows normalised. They replace earlier rows of the same scan in the monthly archive
+    at ``archive``, or in the work folder."""
     s = tables.read(spark, base, "scan_ports")
     out = s.select("scan_id", "ts", "host", "protocol", "port", F.lower("state").alias("state"),
                    F.coalesce(F.lower(F.trim("service")), F.lit("unknown")).alias("service"),
                    "product", "version", "banner")
-    if archive:
-        from nightjar.sources import sinks
-
-        monthly = out.withColumn("month", F.date_format("ts", "yyyy-MM"))
-        sinks.replace_by_key(monthly, archive, "scan_id", "month")
+    monthly = out.withColumn("month", F.date_format("ts", "yyyy-MM"))
+    sinks.replace_by_key(monthly, archive or table_dir(spark, base, "scan_archive"), "scan_id", "month")
     return out
 
 

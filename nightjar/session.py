@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,11 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def table_dir(spark: SparkSession, base: str, name: str) -> str:
+    """The folder of a table that jobs over ``base`` keep from run to run."""
+    return f"{work_dir(spark)}/{name}/{hashlib.sha1(base.encode()).hexdigest()[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the work folder for one run of one job."""
     import uuid

@@ -60,8 +60,10 @@ def iso_time(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
-def ingest_syslog(lines: DataFrame, year: int) -> DataFrame:
-    """RFC 5424, else RFC 3164, else RAW, for lines that start with a ``<PRI>``."""
+def ingest_syslog(lines: DataFrame, year: int, keep: Sequence[str] = ("line_no",)) -> DataFrame:
+    """RFC 5424, else RFC 3164, else RAW, for lines that start with a ``<PRI>``.
+
+    The columns in ``keep`` come first, unchanged."""
     line = F.col("line")
     is5424 = line.rlike("(?s)" + RFC5424)
     is3164 = ~is5424 & line.rlike("(?s)" + RFC3164)
@@ -70,7 +72,7 @@ def ingest_syslog(lines: DataFrame, year: int) -> DataFrame:
     r3 = "(?s)" + RFC3164
     return (lines.filter(line.rlike(SYSLOG_LINE))
                  .select(
-                     "line_no",
+                     *keep,
                      fmt.alias("format"),
                      F.when(is5424 | is3164, _rx(line, SYSLOG_PRI, 1).cast("int")).alias("priority"),
                      F.when(is5424, iso_time(_rx(line, r5, 2)))

@@ -6,19 +6,23 @@ Re-runs are idempotent: archives overwrite only the partitions a run writes
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 GRAINS = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}
 
 
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at a path, or None if nothing was stored there yet. Other errors are raised."""
+def stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table at a path, or None if nothing was stored there yet. Other errors are raised.
+
+    A table that may hold no rows yet needs its ``schema``.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -34,6 +38,30 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def append_new(df: DataFrame, path: str, keys: Sequence[str], day: str | None = None) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` doesn't hold yet, each once.
+
+    So a run that is repeated, or that stopped halfway, stores nothing twice. Keys are never
+    null. With a date column ``day`` the table is partitioned by it; equal keys must then share
+    their day, and only the days of ``df`` are read again.
+    """
+    df = df.persist()
+    try:
+        new, earlier = df.dropDuplicates(keys), stored(df.sparkSession, path, df.schema)
+        if earlier is not None:
+            if day:
+                days = [row[0] for row in df.select(day).distinct().collect()]
+                same = F.col(day).isin([d for d in days if d is not None])
+                earlier = earlier.where(same | F.col(day).isNull() if None in days else same)
+            new = new.join(earlier.select(*keys), list(keys), "left_anti").select(df.columns)
+        if day:
+            clustered(new, day).write.mode("append").partitionBy(day).parquet(path)
+        else:
+            append_table(new, path)
+    finally:
+        df.unpersist()
+
+
 def write_time_partitioned(df: DataFrame, path: str, ts: str = "ts", grain: str = "day",
                            column: str | None = None) -> None:
     """Write partitioned by the UTC day or month of ``ts``; re-runs replace those partitions.
@@ -48,16 +76,12 @@ def write_time_partitioned(df: DataFrame, path: str, ts: str = "ts", grain: str
         .partitionBy(column).parquet(path))
 
 
-def write_with_dead_letters(parsed: DataFrame, good_path: str, dead_path: str,
+def write_with_dead_letters(parsed: DataFrame, good_path: str, dead_path: str, keys: Sequence[str],
                             reason: str = "reject_reason") -> None:
     """Split on ``reason``: valid rows to ``good_path``, rejected rows with their reason
-    to ``dead_path`` for replay. The parsed input is persisted so it is parsed once."""
-    parsed = parsed.persist()
-    try:
-        parsed.filter(F.col(reason).isNull()).drop(reason).write.mode("append").parquet(good_path)
-        parsed.filter(F.col(reason).isNotNull()).write.mode("append").parquet(dead_path)
-    finally:
-        parsed.unpersist()
+    to ``dead_path`` for replay. Rows whose ``keys`` are stored already are left out."""
+    append_new(parsed.filter(F.col(reason).isNull()).drop(reason), good_path, keys)
+    append_new(parsed.filter(F.col(reason).isNotNull()), dead_path, keys)
 
 
 def replace_by_key(new: DataFrame, path: str, key: str, partition_col: str | None = None) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from nightjar import tables
 from nightjar.functions.columns import norm
 from nightjar.tables import fingerprint
 from nightjar.operators.correlate import threat_level
@@ -32,6 +33,16 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> D
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
+def read_table_stream(spark: SparkSession, base: str, name: str, max_files: int = 64) -> DataFrame:
+    """A table under ``base`` as a stream of its files.
+
+    The path is written as a pattern because a plain one would have to be a folder, and a small
+    table may be a single file.
+    """
+    return read_stream(spark, f"{base.rstrip('/')}/{name}.parque[t]",
+                       tables.read(spark, base, name).schema, max_files)
+
+
 def start(result: DataFrame, sink: str, checkpoint: str, mode: str = "append",
           available_now: bool = True) -> StreamingQuery:
     """Write a streaming result to Parquet files under ``sink`` with a checkpoint."""

@@ -60,9 +60,11 @@ def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
 
 
 def test_marks_survive_several_runs(spark, sf001, tmp_path):
-    counts = [windows.new_windows_records(spark, sf001, marks_path=str(tmp_path / "marks")).count()
-              for _ in range(3)]
-    assert counts[0] > 0 and counts[1:] == [0, 0]
+    found = [windows.new_windows_records(spark, sf001, str(tmp_path)).count() for _ in range(3)]
+    marks = spark.read.parquet(str(tmp_path / "marks"))
+    new, following = windows.new_records_only(spark.read.parquet(f"{sf001}/windows_records.parquet"), marks)
+    assert found[0] > 0 and found == [found[0]] * 3
+    assert new.count() == 0 and following.exceptAll(marks).count() == 0
 
 
 def test_alert_queries_agree(spark, sf001):
