@@ -21,10 +21,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near copies."""
-    groups = setjoin.similar_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: that with the least doc_id.
+
+    Rows are told apart by a number of their own, so a text is only dropped if the group keeps
+    another row, whatever the ids: of a repeated row one stays, two different texts under one id
+    both stay, and rows without an id stay if no row of their group has one. Texts without a word
+    are no copies of each other.
+    """
+    numbered = Scratch(spark, "near_copies").keep(
+        docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = setjoin.similar_groups(numbered.select(F.col("__row").alias("doc_id"), "text"))
+    ids = numbered.select("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row").alias("order"))
+    kept = (groups.join(ids, F.col("doc_id") == F.col("__row")).groupBy("component_id")
+            .agg(F.min("order")["__row"].alias("__row")))
+    return numbered.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
