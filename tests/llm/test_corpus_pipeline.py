@@ -1,5 +1,7 @@
 """The corpus pipeline on the test documents, stage by stage."""
 
+from collections import Counter
+
 import corpus_pipeline
 import numpy as np
 
@@ -37,3 +39,13 @@ def test_stages_take_odd_rows(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, f"{data_root}/sf0.001").count() <= len(rows)
         assert stage(spark, docs.limit(0), f"{data_root}/sf0.001").count() == 0
+
+
+def test_near_copies_are_told_apart_by_row(spark, sf001):
+    text = {c: " ".join(f"{c}{i % 37}{i}" for i in range(80)) for c in "abcd"}
+    rows = [(7, text["a"]), (3, text["a"] + " end"), (7, text["b"]), (9, text["c"]), (9, text["c"]),
+            (None, text["a"]), (None, text["d"]), (None, text["d"]), (10, None), (11, ""), (11, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001).collect()
+    assert Counter(map(tuple, kept)) == Counter([
+        (3, text["a"] + " end"), (7, text["b"]), (9, text["c"]), (None, text["d"]), (10, None), (11, ""), (11, "")])
