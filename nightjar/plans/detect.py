@@ -7,7 +7,7 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import tables
@@ -285,17 +285,21 @@ def run_detectors(spark: SparkSession, base: str, enabled: Mapping[str, bool] =
 URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)"
 
 
+def observable_items() -> Column:
+    """Addresses and the URL domain of an event as an array of (kind, value), some of them null."""
+    domain = F.regexp_extract(F.get_json_object("data", "$.url"), URL_HOST, 1)
+
+    def item(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), norm(value).alias("value"))
+
+    return F.array(item("ip", F.col("source_ip")), item("ip", F.col("destination_ip")),
+                   item("domain", F.when(domain != "", domain)))
+
+
 def observables(events: DataFrame) -> DataFrame:
     """(event_id, kind, value) for addresses and URL domains of each event."""
-    url = F.get_json_object("data", "$.url")
-    domain = F.regexp_extract(url, URL_HOST, 1)
-    items = F.array(
-        F.struct(F.lit("ip").alias("kind"), F.col("source_ip").alias("value")),
-        F.struct(F.lit("ip").alias("kind"), F.col("destination_ip").alias("value")),
-        F.struct(F.lit("domain").alias("kind"), F.when(domain != "", domain).alias("value")))
-    obs = events.select("event_id", F.explode(items).alias("o")).select("event_id", "o.kind", "o.value")
-    return (obs.filter(F.col("value").isNotNull())
-               .withColumn("value", F.lower(F.trim("value"))).distinct())
+    obs = events.select("event_id", F.explode(observable_items()).alias("o"))
+    return obs.select("event_id", "o.kind", "o.value").filter("value is not null").distinct()
 
 
 def indicator_matches(events: DataFrame, feed: DataFrame) -> DataFrame:

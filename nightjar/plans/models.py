@@ -3,7 +3,7 @@ the combined packet, behaviour and host scores built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar import tables
@@ -124,8 +124,8 @@ def evaluate_threats(spark: SparkSession, base: str) -> DataFrame:
                           risk_level(F.col("probability")).alias("level"))
 
 
-def fuse(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """Verdict of each event from its rule hits and a learned threat probability.
+def with_threat_probability(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``detections``, the number of rules an event hits, and a learned ``probability``.
 
     ``labels`` has ``event_id`` (once each) and ``is_threat``. The classifier learns from the
     labelled events and also sees how many rules an event hits and its severity. Where the
@@ -147,20 +147,81 @@ def fuse(events: DataFrame, labels: DataFrame) -> DataFrame:
         data = classify_threats(data, model)
     else:
         data = data.withColumn("probability", F.lit(share))
+    return data
+
+
+def fuse(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Verdict of each event from its rule hits and its threat probability."""
     p, n = F.col("probability"), F.col("detections")
     severity = (F.when(p > 0.9, "critical").when(n > 1, "high").when(p > 0.7, "medium")
                  .otherwise("low"))
-    return data.select("event_id", "ts", "detections", p.alias("threat_probability"),
-                       ((n > 0) | (p > 0.7)).alias("is_threat"), severity.alias("severity"))
+    return with_threat_probability(events, labels).select("event_id", "ts", "detections", p.alias("threat_probability"),
+        ((n > 0) | (p > 0.7)).alias("is_threat"), severity.alias("severity"))
+
+
+def event_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The analysts' last label of each event."""
+    return (tables.read(spark, base, "alert_updates")
+            .filter((F.col("action") == "label") & F.col("is_threat").isNotNull())
+            .groupBy(F.col("alert_id").alias("event_id"))
+            .agg(F.max_by("is_threat", "seq").alias("is_threat")))
 
 
 def fuse_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Verdicts of all events, learned from the analysts' last label of each event."""
-    labels = (tables.read(spark, base, "alert_updates")
-              .filter((F.col("action") == "label") & F.col("is_threat").isNotNull())
-              .groupBy(F.col("alert_id").alias("event_id"))
-              .agg(F.max_by("is_threat", "seq").alias("is_threat")))
-    return fuse(tables.events(spark, base), labels)
+    return fuse(tables.events(spark, base), event_labels(spark, base))
+
+
+def action_steps(actions: DataFrame) -> DataFrame:
+    """``user, day, previous, action``: each action of a user's day with the one before it.
+
+    ``actions`` has ``user, ts, action``. Actions are ordered within the hour, and an hour's first
+    one follows the last one of the day's hour before, so a busy user is not one task's work.
+    """
+    hour = F.date_trunc("hour", "ts")
+    timed = actions.select("user", "ts", "action", F.to_date("ts").alias("day"), hour.alias("hour"))
+    last = (timed.groupBy("user", "day", "hour")
+            .agg(F.max(F.struct("ts", "action"))["action"].alias("last"))
+            .select("user", "hour", F.lag("last").over(
+                Window.partitionBy("user", "day").orderBy("hour")).alias("earlier")))
+    within = F.lag("action").over(Window.partitionBy("user", "hour").orderBy("ts", "action"))
+    return (timed.withColumn("within", within).join(last, ["user", "hour"])
+            .select("user", "day", F.coalesce("within", "earlier").alias("previous"), "action"))
+
+
+def sequence_scores(actions: DataFrame) -> DataFrame:
+    """``user, day, events, sequence_score``: how unusual the order of a user's actions is.
+
+    The score is the mean of 1 - p over the day's steps, p being the smoothed share of the step
+    among all steps from the same action. A day with a single action has none.
+    """
+    steps = action_steps(actions).groupBy("user", "day", "previous", "action").agg(
+        F.count("*").alias("n"))
+    kinds = steps.agg(F.countDistinct("action").alias("kinds"))
+    known = steps.where("previous is not null").groupBy("previous", "action").agg(
+        F.sum("n").alias("times"))
+    from_one = known.groupBy("previous").agg(F.sum("times").alias("starts"))
+    likely = (F.col("times") + 1) / (F.col("starts") + kinds.scalar())
+    likely = known.join(from_one, "previous").select("previous", "action", likely.alias("p"))
+    scored = steps.join(likely, ["previous", "action"], "left")
+    n = F.when(F.col("p").isNotNull(), F.col("n"))
+    return scored.groupBy("user", "day").agg(
+        F.sum("n").alias("events"), (F.sum(n * (1 - F.col("p"))) / F.sum(n)).alias("sequence_score"))
+
+
+def score_user_days(spark: SparkSession, base: str) -> DataFrame:
+    """Risk of each user's day, from the order of the actions and the worst event."""
+    events = tables.events(spark, base)
+    theirs = F.col("ts").isNotNull() & F.col("user").isNotNull()
+    action = F.coalesce(norm("event_type"), F.lit("unknown"))
+    days = sequence_scores(events.where(theirs).select("user", "ts", action.alias("action")))
+    worst = (with_threat_probability(events, event_labels(spark, base)).where(theirs)
+             .groupBy("user", F.to_date("ts").alias("day"))
+             .agg(F.max("probability").alias("threat_probability")))
+    p = F.col("threat_probability")
+    return days.join(worst, ["user", "day"]).select(
+        "user", "day", "events", "sequence_score", p,
+        F.coalesce((F.col("sequence_score") + p) / 2, p).alias("risk"), risk_level(p).alias("alert_level"))
 
 
 def score_packets(spark: SparkSession, base: str) -> DataFrame:
