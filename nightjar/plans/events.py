@@ -328,18 +328,31 @@ def _features(df: DataFrame):
     return err.cast("double"), late.cast("double")
 
 
-def activity_features(spark: SparkSession, base: str, width: str = "5 minutes",
-                      where: Column | None = None) -> DataFrame:
-    """Per non-empty five-minute bucket: count, users, sources, error and after-hours share."""
+def activity_buckets(spark: SparkSession, base: str, width: str = "5 minutes",
+                     where: Column | None = None) -> DataFrame:
+    """The columns of :func:`activity_features`, and its errors and warnings as shares of their own.
+
+    An event type that names both counts as an error.
+    """
     ev = tables.timed_events(spark, base, where)
     err, late = _features(ev)
     user = F.when(F.col("user") != "", F.col("user"))
+    failed = F.coalesce(F.lower("event_type").contains("error"), F.lit(False))
     return (ev.groupBy(F.window("ts", width).start.alias("bucket_start"))
               .agg(F.count(F.lit(1)).alias("events"),
                    F.count_distinct(user).alias("users"),
                    F.count_distinct("source_ip").alias("sources"),
                    F.avg(err).alias("error_share"),
-                   F.avg(late).alias("after_hours")))
+                   F.avg(late).alias("after_hours"),
+                   F.avg(failed.cast("double")).alias("errors"),
+                   F.avg((F.coalesce(F.lower("event_type").contains("warning"), F.lit(False))
+                          & ~failed).cast("double"))
+                   .alias("warnings")))
+
+
+def activity_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per non-empty five-minute bucket: count, users, sources, error and after-hours share."""
+    return activity_buckets(spark, base).drop("errors", "warnings")
 
 
 ACTIVITY_FEATURES_SQL = """
@@ -468,9 +481,10 @@ from e where sev in ('high', 'critical')
 
 
 def failed_login_scores(ev: DataFrame) -> DataFrame:
-    attempts = F.coalesce(json_text("data", "$.attempts").try_cast("int"), F.lit(1))
+    attempts = F.coalesce(json_text("data", "$.attempts").try_cast("decimal(38, 0)"), F.lit(1))
+    # Capped before it is multiplied, so that no number is too large; five attempts reach 100.
     score = F.when(norm("event_type") == "login_failed",
-                   F.least(F.lit(100), attempts.cast("long") * 20)).otherwise(0).try_cast("int")
+                   F.greatest(F.least(attempts, F.lit(5)), F.lit(-10**6)) * 20).otherwise(0).cast("int")
     return ev.withColumn("score", score).withColumn(
         "watch", (F.col("score") >= 80) & F.col("source_ip").isNotNull())
 
@@ -486,7 +500,7 @@ with e as (select distinct * from sec_events),
 s as (
   select event_id, source_ip,
     cast(case when lower(trim(event_type)) = 'login_failed' then least(100, 20 * coalesce(
-      case when json_valid(data) then try_cast(json_extract_string(data, '$.attempts') as integer) end, 1))
+      case when json_valid(data) then try_cast(json_extract_string(data, '$.attempts') as hugeint) end, 1))
       else 0 end as integer) as score
   from e
 )

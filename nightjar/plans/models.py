@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar import tables
-from nightjar.ml import forest
+from nightjar.ml import forest, rolling
 from nightjar.ml.classify import (
     EVENT_FEATURES, classify_threats, event_features, fit_threat_classifier, risk_level,
 )
@@ -15,11 +15,13 @@ from nightjar.ml.density import density_noise
 from nightjar.functions.columns import norm, severity_rank
 from nightjar.operators import correlate, rules
 from nightjar.plans import detect
+from nightjar.plans.events import activity_buckets
 from nightjar.session import table_dir, work_dir
+from nightjar.sources import sinks
 
 HOST_FEATURES = ["cpu_percent", "memory_percent", "process_count", "handle_count", "thread_count"]
 PACKET_FEATURES = ["length", "ttl", "src_port", "dst_port"]
-ACTIVITY_FEATURES = ["events", "users", "sources", "error_share", "after_hours"]
+ACTIVITY_FEATURES = ["events", "users", "sources", "after_hours", "errors", "warnings"]
 AS_OF = "2024-03-31 00:00:00"
 
 
@@ -53,11 +55,9 @@ def score_host_samples(spark: SparkSession, base: str, model_path: str | None =
 def activity_anomalies(spark: SparkSession, base: str, as_of: str = AS_OF,
                        min_events: int = 1000) -> DataFrame:
     """Five-minute buckets of the day before ``as_of`` scored by a forest trained on them."""
-    from nightjar.plans.events import activity_features
-
     t = F.to_timestamp(F.lit(as_of))
     start = t - F.expr("INTERVAL 24 HOURS")
-    buckets = activity_features(spark, base, where=F.col("ts") >= start).filter(
+    buckets = activity_buckets(spark, base, where=F.col("ts") >= start).filter(
         (F.col("bucket_start") >= start) & (F.col("bucket_start") < t))
     total = buckets.agg(F.sum("events")).first()[0] or 0
     if total < min_events:
@@ -68,6 +68,27 @@ def activity_anomalies(spark: SparkSession, base: str, as_of: str = AS_OF,
                           F.when(F.col("anomaly"), "high").alias("severity"))
 
 
+def rolling_activity_anomalies(spark: SparkSession, base: str, path: str | None = None,
+                               every_s: int = 6 * 3600, window_s: int = 24 * 3600,
+                               min_events: int = 1000) -> DataFrame:
+    """Five-minute buckets scored by the model that was in use when they began.
+
+    A model is due every ``every_s`` seconds and learns from the ``window_s`` seconds before. Models
+    are kept at ``path``, or in the work folder, with the time they were due; a run only fits
+    those that are not there yet.
+    """
+    path = path or table_dir(spark, base, "activity_models")
+    buckets = activity_buckets(spark, base).checkpoint()
+    kept = sinks.stored(spark, path)
+    times = [] if kept is None else [t for t, in kept.select("trained_at").collect()]
+    known = F.array(*[F.lit(t) for t in times]).cast("array<timestamp>")
+    models = rolling.due_models(buckets, ACTIVITY_FEATURES, "bucket_start", "events", min_events,
+                                every_s, window_s, known=known)
+    sinks.append_new(models, path, ["trained_at"])
+    return rolling.score(buckets, spark.read.schema(models.schema).parquet(path), ACTIVITY_FEATURES,
+                         "bucket_start")
+
+
 def density_outliers(spark: SparkSession, base: str, eps: float = 0.3,
                      min_samples: int = 2) -> DataFrame:
     s = tables.host_samples(spark, base)

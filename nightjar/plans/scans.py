@@ -76,7 +76,7 @@ from s join vuln_db v on lower(trim(v.service)) = s.identified and contains(s.ba
 def version_key(text: Column) -> Column:
     """All dot-separated integer parts, without zeros at the end, so arrays compare like versions."""
     parts = F.transform(F.split(F.trim(text), r"\."),
-                        lambda p: F.coalesce(p.try_cast("int"), F.lit(0)))
+                        lambda p: F.coalesce(p.try_cast("decimal(38, 0)"), F.lit(0)))
     used = F.array_max(F.transform(parts, lambda p, i: F.when(p != 0, i + 1).otherwise(0)))
     return F.slice(parts, F.lit(1), used)
 
