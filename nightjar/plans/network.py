@@ -178,7 +178,12 @@ select 'dst_port', cast(dst_port as varchar), count(*) from p where dst_port is
 
 def traffic_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC minute: packets, bytes, packets per protocol and cumulative distinct addresses."""
-    pk = tables.packets(spark, base).withColumn("minute", F.date_trunc("minute", "ts"))
+    return minute_totals(tables.packets(spark, base))
+
+
+def minute_totals(packets: DataFrame) -> DataFrame:
+    """The rows of :func:`traffic_summary` for packets without repeats."""
+    pk = packets.withColumn("minute", F.date_trunc("minute", "ts"))
     per_proto = pk.groupBy("minute", "protocol").agg(F.count(F.lit(1)).alias("n"),
                                                      F.sum("length").alias("b"))
     minutes = per_proto.groupBy("minute").agg(
