@@ -29,7 +29,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.components import components
@@ -49,6 +49,8 @@ STARS = 2
 FEW_PAIRS = 100
 #: Pairs per node that are tried before all others of the last round.
 EARLY_PAIRS = 8
+#: Keys ahead of a common one that are looked through for another.
+RECENT_KEYS = 16
 #: Bits of a set's parity sketch, in 64-bit words.
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -154,13 +156,19 @@ def choose_boundary(mean_list: float, percent: int) -> int:
     return best
 
 
-def keys(members: np.ndarray, percent: int, boundary: int, frequent: np.ndarray) -> np.ndarray:
-    """Keys of a set; two linked sets have one in common."""
-    size, found = len(members), []
+def keys(members: np.ndarray, percent: int, boundary: int,
+         frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set, and for each the number of members that are not ahead of it.
+
+    Two linked sets have a key in common. They share no members ahead of the first such key, so
+    neither has fewer members left there than they share.
+    """
+    size, found, left = len(members), [], []
     if size <= boundary:
         subsets = [s for c in sorted(subset_sizes(size, percent)) if c <= size
                    for s in combinations(members.tolist(), c)]
         found.append(np.array([identity(np.array(s, np.uint64)) for s in subsets], np.int64))
+        left.append(np.full(len(subsets), size))
     if size * 100 >= (boundary + 1) * percent:
         # Partners beyond the boundary are met in the lists.
         known = np.zeros(size, bool)
@@ -169,7 +177,8 @@ def keys(members: np.ndarray, percent: int, boundary: int, frequent: np.ndarray)
             known = frequent[at] == members
         rarest = np.r_[members[~known], members[known]][:size - least_shared(size, percent) + 1]
         found.append(rarest.view(np.int64))
-    return np.concatenate(found)
+        left.append(size - np.arange(len(rarest)))
+    return np.concatenate(found), np.concatenate(left)
 
 
 class SetJoin:
@@ -199,7 +208,7 @@ class SetJoin:
             rows, f"doc_id long, n_shingles long, node long, wide binary, {words}")
 
     def index(self, boundary: int, frequent: np.ndarray) -> DataFrame:
-        """``key, node, n``: the keys of every set."""
+        """``key, node, n, rest``: the keys of every set, with the members from there on."""
         size, percent = self.size, self.percent
         shared = self.spark.sparkContext.broadcast(frequent)
 
@@ -209,13 +218,14 @@ class SetJoin:
                     sets = [s for s in shingle_sets(texts, size) if len(s)]
                     found = [keys(s, percent, boundary, shared.value) for s in sets]
                     if found:
-                        counts = [len(k) for k in found]
+                        counts = [len(k) for k, _ in found]
                         yield pd.DataFrame({
-                            "key": np.concatenate(found),
+                            "key": np.concatenate([k for k, _ in found]),
+                            "rest": np.concatenate([left for _, left in found]),
                             "node": np.repeat([identity(s) for s in sets], counts),
                             "n": np.repeat([len(s) for s in sets], counts)})
 
-        return self.docs.select("text").mapInPandas(rows, "key long, node long, n long")
+        return self.docs.select("text").mapInPandas(rows, "key long, rest long, node long, n long")
 
     def close(self, pairs: DataFrame, named: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of nodes that their wide sketches don't rule out."""
@@ -297,10 +307,12 @@ class SetJoin:
         lists = self.scratch.keep(lists.join(split, "key").join(marks, "node"))
 
         def may_link(x: DataFrame, y: Column) -> Column:
-            """False only for nodes whose sizes or sketches differ too much for a link."""
+            """False only for nodes whose sizes or sketches differ too much for a link, or that
+            have too few members left for one to have this as their first common key."""
             size = x["n"] + y["n"]
             apart = sum(F.bit_count(x["sketch"][s].bitwiseXOR(y["sketch"][s])) for s in SKETCH)
             return ((100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
+                    & (F.least(x["rest"], y["rest"]) * (100 + percent) >= size * percent)
                     & (apart * (100 + percent) <= size * (100 - percent)))
 
         def pairs(x: DataFrame, y: DataFrame, which: Column) -> DataFrame:
@@ -329,7 +341,13 @@ class SetJoin:
             if (left or 0) <= FEW_PAIRS * (rows or 0):
                 break
 
-        last = pairs(torn, torn, F.expr("node < y.node and own != y.own"))
+        # Near copies share most keys. They meet at the first, and not again while each key that
+        # they share comes soon after another.
+        recent = Window.partitionBy("node").orderBy(F.desc("rest"), "key").rowsBetween(
+            -RECENT_KEYS, -1)
+        torn = self.scratch.keep(torn.withColumn("recent", F.collect_list("key").over(recent)))
+        last = pairs(torn, torn, F.expr(
+            "node < y.node and own != y.own and not arrays_overlap(recent, y.recent)"))
         draw = F.pmod(F.xxhash64("a", "b"), F.lit(1 << 20)) / F.lit(1 << 20)
         last = self.scratch.keep(last.join(last.groupBy("a").agg(F.count("*").alias("c")), "a")
                                  .select("a", "b", (draw * F.col("c") < EARLY_PAIRS).alias("early")))

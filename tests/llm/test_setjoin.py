@@ -79,8 +79,10 @@ def test_linked_sets_share_a_key():
                 both = len(np.intersect1d(x, y))
                 if both and 100 * both >= 85 * (len(x) + len(y) - both):
                     frequent = np.sort(rng.choice(x, len(x) // 2, replace=False))
-                    assert np.intersect1d(keys(x, 85, boundary, frequent),
-                                          keys(y, 85, boundary, frequent)).size
+                    (of_x, left_x), (of_y, left_y) = (keys(s, 85, boundary, frequent) for s in (x, y))
+                    shared = np.intersect1d(of_x, of_y)
+                    assert any(min(left_x[of_x == k].max(), left_y[of_y == k].max()) >= both
+                               for k in shared)
 
 
 def test_costly_lists_raise_the_boundary():
