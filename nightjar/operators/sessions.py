@@ -17,18 +17,20 @@ from nightjar.functions.columns import MICROS_PER_SECOND, micros
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, least: Sequence[str] = (),
-             total: Sequence[str] = ()) -> DataFrame:
+             total: Sequence[str] = (), joined: Sequence[str] = ()) -> DataFrame:
     """``keys``, ``first_ts``, ``last_ts`` and the combined columns of every session.
 
     A session ends when more than ``gap_s`` seconds pass without a row of its key; null is a key
     like any other. ``least`` columns give their minimum over the session and ``total`` columns
-    their sum. Rows without a time belong to no session.
+    their sum; ``joined`` columns are arrays and give the sorted distinct values of all. Rows
+    without a time belong to no session.
     """
     gap_us = gap_s * MICROS_PER_SECOND
 
     def combined(first: str, last: str) -> list:
         return [F.min(first).alias("first_ts"), F.max(last).alias("last_ts"),
-                *[F.min(c).alias(c) for c in least], *[F.sum(c).alias(c) for c in total]]
+                *[F.min(c).alias(c) for c in least], *[F.sum(c).alias(c) for c in total],
+                *[F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in joined]]
 
     parts = (df.where(F.col(ts).isNotNull())
              .groupBy(*keys, F.floor(micros(ts) / gap_us).alias("_bucket")).agg(*combined(ts, ts)))

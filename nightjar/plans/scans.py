@@ -90,8 +90,8 @@ def version_ranges(db: DataFrame) -> DataFrame:
              .withColumn("_high", F.when(high != "", version_key(high))))
 
 
-def version_findings(scans: DataFrame, db: DataFrame) -> DataFrame:
-    """Open scan rows (with a ``_row`` id) whose version lies in a catalogue range.
+def version_hits(scans: DataFrame, db: DataFrame) -> DataFrame:
+    """Open scan rows whose version lies in a catalogue range, once per range.
 
     The catalogue joins on the service name; the range test is a residual filter on
     integer arrays, which compare part by part like versions.
@@ -103,8 +103,12 @@ def version_findings(scans: DataFrame, db: DataFrame) -> DataFrame:
                       "identified")
     inside = ((F.col("_low").isNull() | (F.col("_v") >= F.col("_low")))
               & (F.col("_high").isNull() | (F.col("_v") < F.col("_high"))))
-    # A version inside two ranges of one entry is still one finding per scan row.
-    return joined.filter(inside).dropDuplicates(["_row", "vuln_id"])
+    return joined.filter(inside)
+
+
+def version_findings(scans: DataFrame, db: DataFrame) -> DataFrame:
+    """Open scan rows (with a ``_row`` id) whose version is affected, once per catalogue entry."""
+    return version_hits(scans, db).dropDuplicates(["_row", "vuln_id"])
 
 
 def _scan_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -215,6 +219,59 @@ from ({MATCH_VULN_VERSIONS_SQL}) where lower(severity) = 'critical' group by sca
 """
 
 
+def exposures(scans: DataFrame, db: DataFrame) -> DataFrame:
+    """Times during which each vulnerability was open on a port, from scan to scan.
+
+    A scan speaks about a port if it lists it as closed, or as open with a version. What it
+    finds there is open, and what it no longer finds was fixed.
+    """
+    port, none = ["host", "protocol", "port"], F.array().cast("array<string>")
+    times = scans.groupBy("host", "scan_id").agg(F.min("ts").alias("at"))
+    found = version_hits(scans, db).groupBy(*port, "scan_id").agg(
+        F.collect_set("vuln_id").alias("found"))
+    spoken = (scans.where("state = 'closed' or (state = 'open' and version is not null)")
+              .select(*port, "scan_id").distinct().join(times, ["host", "scan_id"])
+              .join(found, [*port, "scan_id"], "left")
+              .withColumn("found", F.coalesce("found", none)))
+    before = F.lag("found").over(Window.partitionBy(*port).orderBy("at", "scan_id"))
+    # Only changes are kept: those of a vulnerability alternate between found and fixed.
+    changes = (spoken.withColumn("before", F.coalesce(before, none))
+               .withColumn("vuln_id", F.explode(F.concat(F.array_except("found", "before"),
+                                                         F.array_except("before", "found"))))
+               .withColumn("opens", F.array_contains("found", F.col("vuln_id"))))
+    later = Window.partitionBy(*port, "vuln_id").orderBy("at", "scan_id")
+    return (changes.withColumn("fixed_at", F.lead("at").over(later)).where("opens")
+            .join(db.select("vuln_id", F.lower("severity").alias("severity")), "vuln_id")
+            .select(*port, "vuln_id", "severity", F.col("scan_id").alias("first_scan"),
+                    F.col("at").alias("found_at"), "fixed_at"))
+
+
+def vuln_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """How long each known vulnerability stayed open on each host, and which still are."""
+    return exposures(tables.read(spark, base, "scan_ports"), tables.read(spark, base, "vuln_db"))
+
+
+VULN_EXPOSURE_SQL = f"""
+with t as (select host, scan_id, row_number() over (partition by host order by min(ts), scan_id) as o,
+  min(ts) as at from scan_ports group by host, scan_id),
+m as (select distinct scan_id, host, port, version, vuln_id from ({MATCH_VULN_VERSIONS_SQL})),
+s as (select distinct p.host, p.protocol, p.port, t.o from scan_ports p
+  join t using (host, scan_id) where state = 'closed' or (state = 'open' and version is not null)),
+f as (select distinct p.host, p.protocol, p.port, p.scan_id, t.o, t.at, m.vuln_id from scan_ports p
+  join m using (scan_id, host, port, version) join t using (host, scan_id) where p.state = 'open'),
+c as (select distinct v.host, v.protocol, v.port, v.vuln_id, s.o
+  from (select distinct host, protocol, port, vuln_id from f) v join s using (host, protocol, port)
+  anti join f using (host, protocol, port, vuln_id, o)),
+x as (select f.*, (select min(c.o) from c where c.host = f.host and c.protocol = f.protocol
+  and c.port = f.port and c.vuln_id = f.vuln_id and c.o > f.o) as fixed from f),
+y as (select distinct on (host, protocol, port, vuln_id, fixed) * from x
+  order by host, protocol, port, vuln_id, fixed, o)
+select y.host, y.protocol, y.port, y.vuln_id, lower(v.severity) as severity, y.scan_id as first_scan,
+  y.at as found_at, t.at as fixed_at
+from y join vuln_db v using (vuln_id) left join t on t.host = y.host and t.o = y.fixed
+"""
+
+
 def ingest_scan_results(spark: SparkSession, base: str, archive: str | None = None) -> DataFrame:
     """Scan rows normalised. They replace earlier rows of the same scan in the monthly archive
     at ``archive``, or in the work folder."""
