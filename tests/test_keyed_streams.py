@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from nightjar.streaming import jobs, keyed
 
 START = datetime(2024, 3, 1)
@@ -37,3 +39,19 @@ def test_many_keys_share_few_states_in_brute_force(spark, tmp_path):
     found = {(r.event_id, r.in_window) for r in out.collect()}
     assert found == {(f"u{k}-30", 5) for k in range(0, KEYS, 2)} and out.count() == len(found)
     assert states <= keyed.BUCKETS
+
+
+def test_many_keys_share_few_states_in_port_scans(spark, tmp_path):
+    schema = "packet_id long, ts timestamp, src_ip string, dst_port int"
+    # Source k touches k % 3 + 1 ports in each batch, all of them new, and one packet has no port.
+    def batch(b):
+        rows = [(k, b, p) for k in range(KEYS) for p in [*range(k % 3 + 1), None]]
+        return [(b * 100_000 + i, START + timedelta(minutes=b, seconds=0 if p is None else p + 1), f"s{k}",
+                 None if p is None else 10 * b + p) for i, (k, b, p) in enumerate(rows)]
+
+    end = [(-1, START + timedelta(days=9), "end", 1)]
+    out, states = streamed(spark, tmp_path, [batch(b) for b in range(3)] + [end], schema,
+                           lambda packets: jobs.port_scan(packets, n=7))
+    found = out.groupBy("src_ip").agg(F.sort_array(F.collect_list("ports_so_far"))).collect()
+    assert {s: n for s, n in found} == {f"s{k}": [8, 9] for k in range(2, KEYS, 3)}
+    assert states <= keyed.BUCKETS
