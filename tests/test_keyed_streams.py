@@ -55,3 +55,15 @@ def test_many_keys_share_few_states_in_port_scans(spark, tmp_path):
     found = out.groupBy("src_ip").agg(F.sort_array(F.collect_list("ports_so_far"))).collect()
     assert {s: n for s, n in found} == {f"s{k}": [8, 9] for k in range(2, KEYS, 3)}
     assert states <= keyed.BUCKETS
+
+
+def test_many_keys_share_few_states_in_escalations(spark, tmp_path):
+    # Arrives out of order. Users that are odd change privileges before they log in.
+    steps = {"login_success": (1, 3), "privilege_change": (2, 2), "admin_action": (9, 9)}
+    late_first = [[event(steps[kind][k % 2], kind, f"u{k}") for k in range(KEYS)]
+                  for kind in ("admin_action", "login_success", "privilege_change")]
+    out, states = streamed(spark, tmp_path, [*late_first, [event(9000, "other", "end")]], EVENT, jobs.escalation)
+    found = {(r.user, r.start_ts, r.ts) for r in out.collect()}
+    assert found == {(f"u{k}", START + timedelta(minutes=1), START + timedelta(minutes=9))
+                     for k in range(0, KEYS, 2)}
+    assert states <= keyed.BUCKETS
