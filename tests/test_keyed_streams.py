@@ -67,3 +67,16 @@ def test_many_keys_share_few_states_in_escalations(spark, tmp_path):
     assert found == {(f"u{k}", START + timedelta(minutes=1), START + timedelta(minutes=9))
                      for k in range(0, KEYS, 2)}
     assert states <= keyed.BUCKETS
+
+
+def test_many_hosts_share_few_states_in_silences(spark, tmp_path):
+    # Hosts are silent from minute 4 to 20; events that arrive later end the silence of even ones.
+    def batch(minutes, step=1):
+        return [event(m, "x", f"u{k}", host=f"h{k}") for k in range(0, KEYS, step) for m in minutes]
+
+    out, states = streamed(spark, tmp_path, [batch([0, 4, 20]), batch([8, 12, 16], 2),
+                                             [event(9000, "x", "end", host="end")]], EVENT, jobs.silent_hosts)
+    found = {tuple(r) for r in out.collect()}
+    assert found == {(f"h{k}", START + timedelta(minutes=4), START + timedelta(minutes=20))
+                     for k in range(1, KEYS, 2)}
+    assert states <= keyed.BUCKETS
