@@ -1,6 +1,7 @@
 """Inputs beyond former limits, stored tables over several runs, and alert queries."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightjar.functions.columns import is_ipv6
 from nightjar.plans import events, scans, windows
@@ -78,3 +79,13 @@ def test_alert_queries_agree(spark, sf001):
     one = every.where("alert_id is not null").first()
     row = events.lookup_by_id(spark, sf001, [one.alert_id, "unknown"]).first()
     assert (row.event_id, row.alert_status) == (one.alert_id, "investigating")
+
+
+def test_appended_rows_are_not_held_by_input_file(spark, tmp_path, monkeypatch):
+    held, rows = [], spark.range(1000).withColumn("day", F.lit("2024-03-01").cast("date"))
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: held.append(df) or persist(df, *level))
+    for part in (rows.where("id < 600"), rows.union(rows)):
+        sinks.append_new(part.coalesce(1), str(tmp_path / "t"), ["id"], "day")
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert held == [] and stored.count() == stored.select("id").distinct().count() == 1000
