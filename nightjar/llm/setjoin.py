@@ -12,12 +12,10 @@ set gets keys such that linked sets share one:
 The size where the second way becomes cheaper is computed from the lists' mean length.
 
 Links are found without pairing everybody within a group of copies. Equal sets are one node.
-First the nodes of a list are paired with a single one of them, and in further rounds with
-another, while many are still apart; then all nodes of a list that are still in different
-components are paired. Of these pairs a few per node are tried first, as they join most of a
-group, and then all that are still in different components. Parity sketches rule out most pairs
-that differ too much, without ever ruling out a link, and the sets of the others are compared
-in full.
+First every node draws a few of its lists and meets some of the others that drew them. As near
+copies draw the same lists, this soon joins most of a group. Then all nodes of a list that are still
+in different components are paired. Parity sketches rule out most pairs that differ too much,
+without ever ruling out a link, and the sets of the others are compared in full.
 """
 
 from __future__ import annotations
@@ -42,15 +40,17 @@ FREQUENT_MOST = 100_000
 #: No set above this size enumerates subsets, whatever the lists cost.
 SMALL_MOST = 20
 
-#: Most rounds that pair the nodes of a list with one of them. The rounds end once no more than
-#: FEW_PAIRS pairs per row of the lists are left, which are then all tried: comparing so many
-#: sketches takes about as long as moving a row through one more round.
-STARS = 2
-FEW_PAIRS = 100
-#: Pairs per node that are tried before all others of the last round.
-EARLY_PAIRS = 8
+#: Most rounds in which nodes meet in the lists that they draw. They end once no more than one in
+#: FEW_LINKS of the pairs tried links.
+ROUNDS = 4
+FEW_LINKS = 10
+#: Lists that a node draws in a round, and about how many nodes meet in each.
+DRAWN = 2
+MEETING = 32
+#: Rows of a list that are put in order together.
+ORDERED_ROWS = 1000
 #: Keys ahead of a common one that are looked through for another.
-RECENT_KEYS = 16
+RECENT_KEYS = 4
 #: Bits of a set's parity sketch, in 64-bit words.
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -181,6 +181,11 @@ def keys(members: np.ndarray, percent: int, boundary: int,
     return np.concatenate(found), np.concatenate(left)
 
 
+def side(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as one side of a join with themselves."""
+    return rows.select(*[F.col(c).alias(f"{name}_{c}") for c in rows.columns])
+
+
 class SetJoin:
     """One join of the shingle sets of a table with columns ``doc_id`` and ``text``."""
 
@@ -227,6 +232,54 @@ class SetJoin:
 
         return self.docs.select("text").mapInPandas(rows, "key long, rest long, node long, n long")
 
+    def with_partner(self, lists: DataFrame) -> DataFrame:
+        """The rows of the lists that have another set of a fitting size in their list."""
+        by_size = Window.partitionBy("key").orderBy("n", "node")
+        smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+        fits = ((100 * smaller >= self.percent * F.col("n"))
+                | (100 * F.col("n") >= self.percent * larger))
+        # Long lists are left whole, as nearly all their rows have a partner.
+        short = lists.where(F.col("c") <= ORDERED_ROWS).withColumn("fits", fits).where("fits")
+        return short.drop("fits").union(lists.where(F.col("c") > ORDERED_ROWS)).drop("c")
+
+    def may_link(self) -> Column:
+        """False only for rows ``x`` and ``y`` whose sizes or sketches differ too much for a link."""
+        size = F.col("x_n") + F.col("y_n")
+        bits = sum(F.bit_count(F.col(f"x_{s}").bitwiseXOR(F.col(f"y_{s}"))) for s in SKETCH)
+        return (F.expr("x_node < y_node and x_own != y_own")
+                & (100 * F.least("x_n", "y_n") >= self.percent * F.greatest("x_n", "y_n"))
+                & (bits * (100 + self.percent) <= size * (100 - self.percent)))
+
+    def drawn(self, lists: DataFrame, named: DataFrame, turn: int) -> DataFrame:
+        """Pairs ``a, b`` that may link, of nodes that draw the same list and meet there."""
+        least = [F.min(F.struct(F.xxhash64(F.lit(turn * DRAWN + i), "key"), "key"))["key"]
+                 for i in range(DRAWN)]
+        drawn = self.scratch.keep(lists.groupBy("node", "own").agg(F.array(*least).alias("keys"))
+                                  .select("node", "own", F.explode(F.array_distinct("keys")).alias("key")))
+        sizes = drawn.groupBy("key").agg(F.count("*").alias("c")).where("c > 1")
+        table = F.pmod(F.xxhash64(F.lit(turn), "node"), F.ceil(F.col("c") / MEETING))
+        rows = (drawn.join(sizes, "key").withColumn("table", table).drop("c")
+                .join(named.select("node", "n", *SKETCH), "node").repartition("key", "table"))
+        return (side(rows, "x").join(side(rows, "y"), F.expr("x_key = y_key and x_table = y_table")
+                                     & self.may_link())
+                .select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct())
+
+    def apart(self, lists: DataFrame, named: DataFrame) -> DataFrame:
+        """All pairs ``a, b`` of nodes of a list that may link and are in different components."""
+        # Near copies share most keys. They meet at the first, and not again while each key that
+        # they share comes soon after another.
+        recent = Window.partitionBy("node").orderBy(F.desc("rest"), "key").rowsBetween(
+            -RECENT_KEYS, -1)
+        # Both sides of the join read the same shuffled rows.
+        rows = (lists.join(named.select("node", *SKETCH), "node")
+                .withColumn("recent", F.collect_list("key").over(recent)).repartition("key"))
+        # A pair has too few members left if this can't be the first key that it shares.
+        first = F.least("x_rest", "y_rest") * (100 + self.percent) >= (
+            F.col("x_n") + F.col("y_n")) * self.percent
+        return (side(rows, "x").join(side(rows, "y"), F.expr(
+                    "x_key = y_key and not arrays_overlap(x_recent, y_recent)") & first & self.may_link())
+                .select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct())
+
     def close(self, pairs: DataFrame, named: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of nodes that their wide sketches don't rule out."""
         percent = self.percent
@@ -298,70 +351,26 @@ class SetJoin:
 
         # Nearly all keys have one set only. They leave before anything else is computed.
         shared_keys = self.scratch.keep(index.groupBy("key").agg(F.count("*").alias("c"))
-                                        .where("c > 1").select("key"))
+                                        .where("c > 1"))
         lists = self.scratch.keep(index.join(sent_if_small(shared_keys), "key").distinct())
         self.scratch.drop(index)
-        split = (lists.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                 .where("low != high").select("key"))
-        marks = named.select("node", F.struct(*SKETCH).alias("sketch"))
-        lists = self.scratch.keep(lists.join(split, "key").join(marks, "node"))
-
-        def may_link(x: DataFrame, y: Column) -> Column:
-            """False only for nodes whose sizes or sketches differ too much for a link, or that
-            have too few members left for one to have this as their first common key."""
-            size = x["n"] + y["n"]
-            apart = sum(F.bit_count(x["sketch"][s].bitwiseXOR(y["sketch"][s])) for s in SKETCH)
-            return ((100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
-                    & (F.least(x["rest"], y["rest"]) * (100 + percent) >= size * percent)
-                    & (apart * (100 + percent) <= size * (100 - percent)))
-
-        def pairs(x: DataFrame, y: DataFrame, which: Column) -> DataFrame:
-            y = y.select(F.struct("*").alias("y"))
-            return self.close(
-                x.join(y, (F.col("key") == F.col("y.key")) & which & may_link(x, y["y"]))
-                .select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct(), named)
-
-        links, torn = None, lists.withColumn("own", F.col("node"))
-        for turn in range(STARS):
-            head = torn.groupBy("key").agg(
-                F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node"))["node"].alias("head"))
-            starred = torn.join(head, "key")
-            found = self.compared(pairs(starred.where("node = head"), starred.where("node != head"),
-                                        F.expr("own != y.own")), named)
-            links = found if links is None else self.scratch.keep(links.union(found))
-            placed = lists.join(components(links, self.scratch), "node", "left").withColumn(
+        lists = self.scratch.keep(self.with_partner(lists))
+
+        torn, groups = lists.withColumn("own", F.col("node")), None
+        for turn in range(ROUNDS):
+            pairs = self.close(self.drawn(torn, named, turn), named)
+            found = self.compared(pairs, named)
+            groups = components(found if groups is None else found.union(groups), self.scratch)
+            placed = lists.join(groups, "node", "left").withColumn(
                 "own", F.coalesce("component", "node")).drop("component")
-            apart = placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-            torn = self.scratch.keep(
-                placed.join(apart.where("low != high").select("key"), "key"))
-            parts = torn.groupBy("key", "own").agg(F.count("*").alias("c")).groupBy("key").agg(
-                F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("within"))
-            left, rows = parts.agg(F.sum(F.col("c") * F.col("c") - F.col("within")) / 2,
-                                   F.sum("c")).first()
-            if (left or 0) <= FEW_PAIRS * (rows or 0):
+            parts = placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+            torn = self.scratch.keep(placed.join(parts.where("low != high").select("key"), "key"))
+            if found.count() * FEW_LINKS <= pairs.count():
                 break
+        last = self.close(self.apart(torn, named), named)
+        groups = components(self.compared(last, named).union(groups), self.scratch)
 
-        # Near copies share most keys. They meet at the first, and not again while each key that
-        # they share comes soon after another.
-        recent = Window.partitionBy("node").orderBy(F.desc("rest"), "key").rowsBetween(
-            -RECENT_KEYS, -1)
-        torn = self.scratch.keep(torn.withColumn("recent", F.collect_list("key").over(recent)))
-        last = pairs(torn, torn, F.expr(
-            "node < y.node and own != y.own and not arrays_overlap(recent, y.recent)"))
-        draw = F.pmod(F.xxhash64("a", "b"), F.lit(1 << 20)) / F.lit(1 << 20)
-        last = self.scratch.keep(last.join(last.groupBy("a").agg(F.count("*").alias("c")), "a")
-                                 .select("a", "b", (draw * F.col("c") < EARLY_PAIRS).alias("early")))
-        early = self.compared(last.where("early").select("a", "b"), named)
-        links = self.scratch.keep(links.union(early))
-        parts = components(links, self.scratch)
-        of_a = parts.select(F.col("node").alias("a"), F.col("component").alias("part_a"))
-        of_b = parts.select(F.col("node").alias("b"), F.col("component").alias("part_b"))
-        late = self.scratch.keep(
-            last.where("not early").join(of_a, "a", "left").join(of_b, "b", "left")
-            .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b"))
-        links = self.scratch.keep(links.union(self.compared(late, named)))
-
-        grouped = named.join(components(links, self.scratch), "node", "left").withColumn(
+        grouped = named.join(groups, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         names = grouped.join(least, "component").select("node", "component_id")

@@ -68,6 +68,22 @@ def test_groups_match_all_pairs(spark, monkeypatch, seed, size, percent):
     assert found == plain_groups(rows, size, percent)
 
 
+def test_nodes_of_a_large_list_meet_only_a_few_others(spark):
+    join = setjoin.SetJoin(spark.createDataFrame([], "doc_id long, text string"), 4, 85)
+    nodes = spark.range(3000).selectExpr("id as node", "100L as n", *[f"0L as {s}" for s in setjoin.SKETCH])
+    lists = nodes.selectExpr("7L as key", "node", "node as own")
+    pairs = join.drawn(lists, nodes, 0)
+    assert 3000 < pairs.count() < 3000 * setjoin.MEETING
+    assert pairs.where("a >= b").count() == 0
+
+
+def test_sets_without_a_partner_of_fitting_size_leave_their_list(spark):
+    join = setjoin.SetJoin(spark.createDataFrame([], "doc_id long, text string"), 4, 85)
+    rows = [(1, 1, 84), (1, 2, 100), (2, 3, 85), (2, 4, 100), (2, 5, 200), (3, 6, 50)]
+    lists = spark.createDataFrame([(*r, 3) for r in rows], "key long, node long, n long, c long")
+    assert sorted(r.node for r in join.with_partner(lists).collect()) == [3, 4]
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(5)
     for boundary in (0, 6, 9, 14):
