@@ -69,6 +69,22 @@ def test_verdicts_learn_from_labels_and_cover_events_without_id(spark):
     assert {r.threat_probability for r in models.fuse(table, labels.limit(0)).collect()} == {0.0}
 
 
+def test_verdicts_read_the_events_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(data):
+        read.add(1)
+        return data
+
+    table = spark.createDataFrame([event(i) for i in range(40)], COLUMNS).withColumn(
+        "data", counted.asNondeterministic()("data"))
+    labels = spark.createDataFrame([(f"e{i}", i % 2 == 1) for i in range(20)],
+                                   "event_id string, is_threat boolean")
+    assert len(models.fuse(table, labels).collect()) == 40
+    assert read.value == 40
+
+
 def test_classifier_takes_many_sources(spark):
     rows = [event(i, source=f"s{i % 90}") for i in range(180)]
     data = event_features(spark.createDataFrame(rows, COLUMNS)).withColumn(
