@@ -80,3 +80,21 @@ def test_many_hosts_share_few_states_in_silences(spark, tmp_path):
     assert found == {(f"h{k}", START + timedelta(minutes=4), START + timedelta(minutes=20))
                      for k in range(1, KEYS, 2)}
     assert states <= keyed.BUCKETS
+
+
+def test_silences_remember_each_time_of_a_host_once(spark, tmp_path):
+    # Events that differ in type and user only, in both batches; some have no host or no time.
+    crowd = [event(m, kind, user, host=host) for m in (0, 10) for kind in "xyz" for user in "ab"
+             for host in ("h", None)]
+    crowd.append(("none", None, "x", "a", "a", None, "h"))
+    batches = [crowd, crowd + [event(11, "x", "a", host="h")], [event(9000, "x", "end", host=None)]]
+    for batch in batches:
+        spark.createDataFrame(batch, EVENT).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    found = jobs.silent_hosts(jobs.read_stream(spark, f"{tmp_path}/in", spark.createDataFrame([], EVENT).schema))
+    query = jobs.start(found, f"{tmp_path}/out", f"{tmp_path}/progress")
+    query.awaitTermination()
+    remembered = max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]
+                     if s["operatorName"] == "dedupeWithinWatermark")
+    assert remembered == 6  # minutes 0 and 10 with and without a host, minute 11 and the end
+    assert [tuple(r) for r in spark.read.schema(found.schema).parquet(f"{tmp_path}/out").collect()] == [
+        ("h", START, START + timedelta(minutes=10))]
