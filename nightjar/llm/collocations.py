op13_collocations: keep rare phrases out of the shuffle

Symptom: Cost grew faster than the text: five times the documents gave eight times the shuffle, as ever more pairs of frequent words were sent to be counted though nearly all of them are rare.
Evidence: On 0.51 GB the pass over pairs sent 733 MB in 3,488,129 stripes and merging them took 114 s of task time. Of 50.7 million pairs that tasks sent, 2.2 million belonged to a frequent phrase.
Fix: Each pass also tallies phrases one word longer by places that their hashes give them. The next pass counts only phrases whose place was found often enough. Counts stay exact, and the job that looked up places of frequent phrases is gone.
Effect: at 0.6 GB of input CPU 1027 -> 967 s, shuffle 1.28 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 13614 -> 9497 s, shuffle 21.91 -> 12.10 GB, spill 0.00 -> 0.00 GB, read 36.37 -> 36.45 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 467 -> 447 s, shuffle 0.26 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -5,9 +5,11 @@ count a portion of text into stripes, and stripes of the same prefix are merged
 counters. A merged stripe gives the counts of all one-word extensions of its prefix; the stripe
 of the empty prefix counts single words, and its total is the number of all words.
 
-Prefixes grow by one word per pass. A phrase can only be frequent if the phrases without its
-last and without its first word are, so each pass counts only such phrases. Which ones those
-are is known from a bitmap of fixed size; where it errs, a rare phrase is counted in vain.
+Prefixes grow by one word per pass. Most phrases are rare, and their words are never sent: each
+pass also tallies the phrases that are one word longer, by places that their hashes give them.
+Only phrases whose place was found often enough are counted in the next pass, and only phrases
+whose parts without the last and without the first word passed get a place at all. Where phrases
+share a place, a rare one may be counted in vain.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -33,8 +35,9 @@ LEAST = 100
 PORTION = 6_000_000
 #: Bytes of text that are cut into words at once.
 CHUNK = 1_000_000
-#: Bits of the map of frequent phrases that every task receives: 16 MB.
+#: Places of phrases. Every task receives a map with a bit for each: 16 MB.
 BITS = 1 << 27
+#: Places whose tallies are merged together.
 BITMAP = 1 << 15
 #: Fewer than this many prefixes can each begin more than one in so many of all words. Their
 #: stripes are split by the next word, so that no task merges a very common one alone.
@@ -45,8 +48,10 @@ BREAK = b"\xff"
 #: Lower-cases A-Z, turns tabs into spaces and the ends of pieces into breaks.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9
              else 255 if b in b".,;:!?\x0a\x0b\x0c\x0d" else b for b in range(256))
-STRIPES = "lang string, prefix binary, part int, next array<binary>, n array<long>"
-PHRASES = "lang string, prefix string, next string, n long"
+#: A row holds a part of a stripe or, without ``lang`` and ``prefix``, the tallies of BITMAP places.
+STRIPES = "lang string, prefix binary, part int, next array<binary>, place array<short>, n array<int>"
+COLUMNS = ["lang", "prefix", "part", "next", "place", "n"]
+PHRASES = "lang string, prefix string, next string, place long, n long"
 
 
 def word_hash(word: bytes) -> int:
@@ -54,7 +59,7 @@ def word_hash(word: bytes) -> int:
 
 
 def places(lang: str, hashes: list[np.ndarray], bits: int) -> np.ndarray:
-    """A phrase's place in a bitmap, from arrays with the hash of its first word, second word..."""
+    """The places of phrases, from arrays with the hash of their first word, second word..."""
     mixed = np.full(len(hashes[0]), word_hash(lang.encode()), np.uint64)
     for own in hashes:
         mixed = (mixed ^ own) * np.uint64(0x9E3779B97F4A7C15)
@@ -65,33 +70,38 @@ def places(lang: str, hashes: list[np.ndarray], bits: int) -> np.ndarray:
 class Stripes:
     """Counts phrases of ``size`` words of a portion of text into stripes.
 
-    ``frequent`` is the bitmap of frequent phrases one word shorter, ``hot`` the set of (lang,
-    prefix) whose stripes are split. ``portion`` is the portion's least size in words.
+    ``frequent`` is the bitmap of their places that were found often, ``hot`` the set of (lang,
+    prefix) whose stripes are split. ``portion`` is the portion's least size in words. Phrases one
+    word longer are tallied by ``bits`` places, or not at all if there are none.
     """
 
     def __init__(self, size: int, frequent: np.ndarray | None, hot: set[tuple[str, bytes]],
-                 portion: int):
-        self.size, self.frequent, self.hot, self.portion = size, frequent, hot, portion
-
-    def starts(self, lang: str, ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Where phrases that may be frequent start. Id 0 is a break."""
-        size, n = self.size, len(ids) - self.size + 1
-        if n <= 0:
-            return np.empty(0, np.int64)
-        inside = np.logical_and.reduce([ids[i:i + n] != 0 for i in range(size)])
+                 portion: int, bits: int):
+        self.size, self.frequent, self.hot, self.portion, self.bits = size, frequent, hot, portion, bits
+
+    def starts(self, lang: str, ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases that may be frequent start, and the places of those one word longer.
+
+        Id 0 is a break.
+        """
+        size, n = self.size, max(0, len(ids) - self.size + 1)
+        start = np.flatnonzero(np.logical_and.reduce([ids[i:i + n] != 0 for i in range(size)]))
         if size > 1:
-            words = hashes[ids]
-            at = places(lang, [words[i:i + n + 1] for i in range(size - 1)],
-                        8 * len(self.frequent))
+            at = places(lang, [hashes[ids[start + i]] for i in range(size)], 8 * len(self.frequent))
             known = self.frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
-            inside &= (known[:-1] & known[1:]).astype(bool)
-        return np.flatnonzero(inside)
-
-    def count(self, lang: str, number: dict[bytes, int], ids: np.ndarray) -> pa.RecordBatch:
-        """The stripes of a text given as numbers of its words."""
+            start = start[known.astype(bool)]
+        if not self.bits:
+            return start, np.empty(0, np.int32)
+        longer = start[:-1][np.diff(start) == 1]
+        at = places(lang, [hashes[ids[longer + i]] for i in range(size + 1)], self.bits)
+        return start, at.astype(np.int32)
+
+    def count(self, lang: str, number: dict[bytes, int], ids: np.ndarray
+              ) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The stripes of a text given as numbers of its words, and the places of longer phrases."""
         vocabulary, n_words = list(number), len(number)
         hashes = np.fromiter(map(word_hash, vocabulary), np.uint64, n_words)
-        start = self.starts(lang, ids, hashes)
+        start, longer = self.starts(lang, ids, hashes)
 
         # Equal phrases get equal codes; those of one prefix are neighbours in their order.
         prefix = np.zeros(len(start), np.int64)
@@ -119,8 +129,18 @@ class Stripes:
             pa.array(names, pa.binary()).take(pa.array(name)), pa.array(part[rows], pa.int32()),
             pa.ListArray.from_arrays(ends, pa.array(vocabulary, pa.binary()).take(
                 pa.array(following))),
-            pa.ListArray.from_arrays(ends, pa.array(n, pa.int64()))],
-            ["lang", "prefix", "part", "next", "n"])
+            pa.nulls(len(rows), pa.list_(pa.int16())),
+            pa.ListArray.from_arrays(ends, pa.array(n, pa.int32()))], COLUMNS), longer
+
+    def counted(self, words: dict[str, Words]) -> Iterator[pa.RecordBatch]:
+        """The stripes of a portion by language, then its tallies of longer phrases."""
+        longer = []
+        for lang in list(words):
+            stripes, found = self.count(lang, *words.pop(lang).taken())
+            longer.append(found)
+            yield stripes
+        if longer:
+            yield tallies(np.concatenate(longer))
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stripes of each portion of ``lang, text``, counted by language."""
@@ -134,11 +154,24 @@ class Stripes:
                     held += sum(words[own].add(texts[own]) for own in texts)
                     texts, size = defaultdict(list), 0
                 if held >= self.portion:
-                    yield from (self.count(own, *words[own].taken()) for own in list(words))
-                    words, held = defaultdict(Words), 0
+                    yield from self.counted(words)
+                    held = 0
         for own in texts:
             words[own].add(texts[own])
-        yield from (self.count(own, *words[own].taken()) for own in list(words))
+        yield from self.counted(words)
+
+
+def tallies(found: np.ndarray) -> pa.RecordBatch:
+    """How often each place was found, in rows of BITMAP places."""
+    place, n = np.unique(found, return_counts=True)
+    part = place // BITMAP
+    rows = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+    ends = pa.array(np.r_[rows, len(place)], pa.int32())
+    return pa.RecordBatch.from_arrays([
+        pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.binary()),
+        pa.array(part[rows], pa.int32()), pa.nulls(len(rows), pa.list_(pa.binary())),
+        pa.ListArray.from_arrays(ends, pa.array(place % BITMAP, pa.int16())),
+        pa.ListArray.from_arrays(ends, pa.array(n, pa.int32()))], COLUMNS)
 
 
 class Words:
@@ -160,23 +193,36 @@ class Words:
 def merged(stripes: DataFrame, least: int) -> DataFrame:
     """Add up the stripes of each prefix: one row per extension found ``least`` times or more.
 
-    A further row without ``next`` holds the total of the stripe, or of its part.
+    A further row without ``next`` holds the total of the stripe, or of its part. Tallies are added
+    up too and give one row per ``place`` found as often.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, counter, rows = None, Counter(), []
+        key, counter, tally, rows = None, Counter(), np.zeros(BITMAP, np.int64), []
 
         def close() -> None:
-            rows.append((*key[:2], None, counter.total()))
-            rows.extend((*key[:2], word, n) for word, n in counter.items() if n >= least)
+            lang, prefix, part = key
+            if prefix is None:
+                often = np.flatnonzero(tally >= least)
+                rows.extend(zip(repeat(None), repeat(None), repeat(None),
+                                (part * BITMAP + often).tolist(), tally[often].tolist()))
+                tally[:] = 0
+            else:
+                rows.append((lang, prefix, None, None, counter.total()))
+                rows.extend((lang, prefix, word, None, n) for word, n in counter.items() if n >= least)
+                counter.clear()
 
         for batch in batches:
-            for *own, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            *keys, following, place, n = batch.columns
+            for i, own in enumerate(zip(*(c.to_pylist() for c in keys))):
                 if own != key:
                     if key:
                         close()
-                    key, counter = own, Counter()
-                for word, n in zip(words, counts):
-                    counter[word] += n
+                    key = own
+                if own[1] is None:
+                    tally[place[i].values.to_numpy()] += n[i].values.to_numpy()
+                else:
+                    for word, times in zip(following[i].as_py(), n[i].as_py()):
+                        counter[word] += times
             yield table(rows)
             rows.clear()
         if key:
@@ -184,11 +230,12 @@ def merged(stripes: DataFrame, least: int) -> DataFrame:
             yield table(rows)
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
-        columns = [[row[i] for row in rows] for i in range(4)]
+        columns = [[row[i] for row in rows] for i in range(5)]
         return pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.string()), *[pa.array(c, pa.binary()).cast(pa.string())
                                                   for c in columns[1:3]],
-             pa.array(columns[3], pa.int64())], ["lang", "prefix", "next", "n"])
+             *[pa.array(c, pa.int64()) for c in columns[3:]]],
+            ["lang", "prefix", "next", "place", "n"])
 
     key = ["lang", "prefix", "part"]
     return stripes.repartition(*key).sortWithinPartitions(*key).mapInArrow(add, PHRASES)
@@ -198,20 +245,10 @@ def joined(prefix: Column, following: Column) -> Column:
     return F.when(prefix == "", following).otherwise(F.concat_ws(" ", prefix, following))
 
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """The places of all ``lang, phrase`` as bits."""
-    size = BITS
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = [places(lang, [np.array([word_hash(w)], np.uint64)
-                                   for w in phrase.encode().split(b" ")], size)[0]
-                     for lang, phrase in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int64())], ["place"])
-
-    bits = np.zeros(size // 8, np.uint8)
-    chunks = (phrases.select("lang", "phrase").mapInArrow(locate, "place long")
-              .groupBy(F.expr(f"place div {BITMAP}").alias("chunk"))
+def bitmap(found: DataFrame) -> np.ndarray:
+    """The column ``place`` as bits."""
+    bits = np.zeros(BITS // 8, np.uint8)
+    chunks = (found.groupBy(F.expr(f"place div {BITMAP}").alias("chunk"))
               .agg(F.bitmap_construct_agg(F.col("place") % BITMAP).alias("bits")))
     for chunk, own in chunks.collect():
         place = bits[chunk * BITMAP // 8:][:len(own)]
@@ -229,20 +266,21 @@ def frequent_phrases(docs: DataFrame, scratch: Scratch, least: int, longest: int
     found, frequent, total = [], None, None
     hot = {(lang, b"") for lang, in texts.select("lang").distinct().limit(HOT).collect()}
     for size in range(1, longest + 1):
-        shared = context.broadcast((size, frequent, hot, PORTION))
+        shared = context.broadcast((size, frequent, hot, PORTION, BITS if size < longest else 0))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             return Stripes(*shared.value).scan(batches)
 
         level = scratch.keep(merged(texts.mapInArrow(scan, STRIPES), least))
         if size == 1:
-            total = level.where("next is null").groupBy("lang").agg(F.sum("n").alias("total"))
+            total = (level.where("next is null and place is null").groupBy("lang")
+                     .agg(F.sum("n").alias("total")))
             words = total.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
         found.append(level.where("next is not null").select(
             "lang", joined(F.col("prefix"), F.col("next")).alias("phrase"),
             F.lit(size).alias("size"), "n"))
         if size < longest:
-            frequent = bitmap(found[-1])
+            frequent = bitmap(level.where("place is not null"))
             hot = {(lang, phrase.encode()) for lang, phrase in found[-1].where(
                 F.col("n") * HOT > words).select("lang", "phrase").collect()}
     return reduce(DataFrame.unionAll, found), total

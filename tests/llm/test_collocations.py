@@ -62,6 +62,19 @@ def test_rare_phrases_may_share_a_place_in_the_bitmap(spark, monkeypatch):
     assert {tuple(r) for r in collocations.collocations(docs, 50, 12).collect()} == expected(rows, 50, 12, 5)
 
 
+def test_rare_phrases_of_frequent_words_are_not_sent(spark, monkeypatch):
+    sent, merged = [], collocations.merged
+    monkeypatch.setattr(collocations, "merged", lambda stripes, least: sent.append(stripes) or merged(stripes, least))
+    # Each word comes 100 times, next to another one each time; "set phrase" comes 40 times.
+    text = " ".join(f"w{i * step % 101}" for step in range(1, 101) for i in range(101))
+    rows = [(0, text, "en"), (1, "set phrase. " * 40, "en"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "n long, text string, lang string")
+    found = {tuple(r) for r in collocations.collocations(docs, 50, 12).collect()}
+    assert found == expected(rows, 50, 12, 5) and len(found) == 1
+    pairs = sent[1].where("prefix is not null").selectExpr("string(prefix)", "explode(next) word")
+    assert [(r.prefix, bytes(r.word)) for r in pairs.collect()] == [("set", b"phrase")]
+
+
 def test_nothing_to_count(spark):
     docs = spark.createDataFrame([(None, "en")], "text string, lang string")
     assert collocations.collocations(docs).count() == 0
